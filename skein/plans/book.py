@@ -43,3 +43,19 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, support: float = 0
     """Words above ``support`` of all tokens, counted in bounded memory."""
     words = explode_tokens(lines(spark, data_dir), tokenizer="unicode")
     return approx_frequent(words, "word", support, error)
+
+
+# Reference SQL (DuckDB dialect, RE2 patterns equivalent to the Java ones).
+_TOKENS_SQL = """
+WITH tok AS (SELECT unnest(regexp_split_to_array({text}, '{pattern}')) AS word FROM book_lines)
+SELECT {word} AS word, COUNT(*) AS n FROM tok WHERE word <> '' GROUP BY 1
+"""
+WORD_COUNT_WHITESPACE_SQL = _TOKENS_SQL.format(text="value", pattern=r"[\s\p{Z}\x0b\x1c-\x1f\x85]+", word="word")
+WORD_COUNT_UNICODE_SQL = _TOKENS_SQL.format(text="lower(value)", pattern=r"[^\p{L}\p{N}_]+", word="word")
+WORD_COUNT_UNICODE_SORTED_SQL = WORD_COUNT_UNICODE_SQL + " ORDER BY n, word"
+WORD_COUNT_ASCII_SORTED_SQL = _TOKENS_SQL.format(text="value", pattern=r"\W+", word="lower(word)") + " ORDER BY n, word"
+WORD_ASCII_LABELS_SQL = f"""
+WITH c AS ({WORD_COUNT_UNICODE_SQL})
+SELECT word, regexp_replace(word, '[^\\x00-\\x7F]', '', 'g') AS label, n FROM c
+WHERE regexp_replace(word, '[^\\x00-\\x7F]', '', 'g') <> ''
+"""

@@ -79,3 +79,29 @@ def ingest_people(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out = out_dir or new_run_dir(spark, "ingest_people")
     res = ingest(people(spark, data_dir), PEOPLE_RULES, out)
     return res.accepted(spark, ["user_id", "name", "age", "friends"])
+
+
+# Reference SQL (DuckDB dialect) over a view named after each stored table;
+# tests compare the jobs above with these.
+PEOPLE_NAMES_SQL = "SELECT name FROM people"
+PEOPLE_UNDER_21_SQL = "SELECT user_id, name, age, friends FROM people WHERE age < 21"
+PEOPLE_AGE_PLUS_10_SQL = "SELECT name, CAST(age + 10 AS INTEGER) AS age_plus_10 FROM people"
+PEOPLE_COUNT_BY_AGE_SQL = "SELECT age, COUNT(*) AS n FROM people GROUP BY age ORDER BY age NULLS FIRST"
+TEENAGERS_REFERENCE_SQL = "SELECT user_id, name, age, friends FROM people WHERE age BETWEEN 13 AND 19"
+POINT_LOOKUP_REFERENCE_SQL = "SELECT user_id, name, age, friends FROM people WHERE user_id = 1000000001"
+FRIENDS_BY_AGE_SQL = """
+SELECT age,
+       CASE WHEN COUNT(friends) > 0 THEN CAST(SUM(friends) AS DOUBLE) / COUNT(friends) END AS friends_avg
+FROM people WHERE age IS NOT NULL GROUP BY age
+"""
+FRIENDS_BY_AGE_ROUNDED_SQL = """
+SELECT age,
+       CASE WHEN COUNT(friends) > 0
+            THEN CAST((SUM(friends) * 200 + COUNT(friends)) // (2 * COUNT(friends)) AS DOUBLE) / 1e2 END
+         AS friends_avg
+FROM people WHERE age IS NOT NULL GROUP BY age ORDER BY age
+"""
+INGEST_PEOPLE_SQL = """
+SELECT DISTINCT user_id, name, age, friends FROM people
+WHERE name IS NOT NULL AND age IS NOT NULL AND friends IS NOT NULL
+"""

@@ -42,3 +42,18 @@ def merge_purchase_batches(spark: SparkSession, batches: Iterable[tuple[str, Dat
     for batch_id, df in batches:
         table.merge(df, batch_id)
     return table.current()
+
+
+# Reference SQL (DuckDB dialect) over views named after the stored tables.
+CUSTOMER_TOTAL_SPENT_SQL = "SELECT cust_id, CAST(SUM(amount) AS DOUBLE) AS total_spent FROM purchases GROUP BY cust_id"
+CUSTOMER_TOTAL_SPENT_SORTED_SQL = """
+SELECT CAST(SUM(amount) AS DOUBLE) AS total_spent, cust_id FROM purchases GROUP BY cust_id
+ORDER BY total_spent NULLS FIRST, cust_id
+"""
+CUSTOMER_TOTAL_SPENT_ROUNDED_SQL = """
+SELECT cust_id, CAST(ROUND(SUM(amount), 2) AS DOUBLE) AS total_spent FROM purchases GROUP BY cust_id
+ORDER BY total_spent NULLS FIRST, cust_id
+"""
+CUSTOMER_TOTALS_TABLE_SQL = """
+SELECT cust_id, CAST(SUM(amount) AS DECIMAL(22,2)) AS total_spent, COUNT(*) AS n_lines FROM purchases GROUP BY cust_id
+"""

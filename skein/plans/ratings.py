@@ -95,3 +95,19 @@ def recommend_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     recs = recommend.recommend_unseen(ratings(spark, data_dir), k)
     names = smallest_name(titles(spark, data_dir), "item_id", "title")
     return recs.join(names, "item_id", "left").select("user_id", "item_id", F.col("title").alias("name"), "score", "rank")
+
+
+# Reference SQL (DuckDB dialect) over views named after the stored tables.
+RATING_HISTOGRAM_SQL = "SELECT rating, COUNT(*) AS n FROM ratings GROUP BY rating ORDER BY rating NULLS FIRST"
+TOP_RATED_ITEMS_SQL = "SELECT item_id, COUNT(*) AS n FROM ratings GROUP BY item_id ORDER BY n DESC, item_id LIMIT 10"
+TOP_RATED_ITEMS_NAMED_SQL = """
+WITH top AS (SELECT item_id, COUNT(*) AS n FROM ratings GROUP BY item_id ORDER BY n DESC, item_id LIMIT 10),
+     dim AS (SELECT item_id, MIN(title) AS name FROM movie_titles GROUP BY item_id)
+SELECT top.item_id, top.n, dim.name FROM top LEFT JOIN dim USING (item_id) ORDER BY top.n DESC, top.item_id
+"""
+ITEM_NAME_LOOKUP_SQL = """
+SELECT r.i AS item_id, MIN(m.title) AS name FROM range(1, 21) AS r(i)
+LEFT JOIN movie_titles m ON m.item_id = r.i GROUP BY r.i
+"""
+TITLE_DIMENSION_SQL = "SELECT item_id, MIN(title) AS title FROM movie_titles GROUP BY item_id"
+INGEST_RATINGS_SQL = "SELECT DISTINCT user_id, item_id, rating, rated_at FROM ratings WHERE rating BETWEEN 1 AND 5"

@@ -51,3 +51,22 @@ def ingest_weather_readings(spark: SparkSession, data_dir: str, out_dir: str | N
     df = readings(spark, data_dir)
     res = ingest(df, WEATHER_RULES, out, partition_by={"obs_year": year_of_yyyymmdd(F.col("obs_date"))})
     return res.accepted(spark, df.columns)
+
+
+# Reference SQL (DuckDB dialect) over views named after the stored tables.
+MIN_TENTHS_BY_STATION_SQL = """
+SELECT station_id, MIN(value) AS min_tenths_c FROM weather_readings
+WHERE measure = 'TMIN' AND value IS NOT NULL GROUP BY station_id
+"""
+MIN_TEMPERATURE_BY_STATION_SQL = """
+SELECT station_id, ROUND(CAST(MIN(value) AS DOUBLE) * 1e-1 * 1.8e0 + 32e0, 2) AS temp_f FROM weather_readings
+WHERE measure = 'TMIN' AND value IS NOT NULL GROUP BY station_id ORDER BY temp_f, station_id
+"""
+MIN_TEMPERATURE_CONTAINS_SQL = """
+SELECT station_id, ROUND(CAST(MIN(value) AS DOUBLE) * 1e-1 * 1.8e0 + 32e0, 2) AS temp_f FROM weather_readings
+WHERE contains(measure, 'TMIN') AND value IS NOT NULL GROUP BY station_id
+"""
+INGEST_WEATHER_READINGS_SQL = """
+SELECT DISTINCT station_id, obs_date, measure, value, m_flag, q_flag, s_flag, obs_time, loaded_at
+FROM weather_readings WHERE value IS NOT NULL AND value <> -9999 AND q_flag IS NULL
+"""
