@@ -59,3 +59,5 @@ WITH c AS ({WORD_COUNT_UNICODE_SQL})
 SELECT word, regexp_replace(word, '[^\\x00-\\x7F]', '', 'g') AS label, n FROM c
 WHERE regexp_replace(word, '[^\\x00-\\x7F]', '', 'g') <> ''
 """
+# What a lossless text round trip of the book's lines reads back.
+READ_BACK_LINES_SQL = "SELECT value FROM book_lines"

@@ -105,3 +105,5 @@ INGEST_PEOPLE_SQL = """
 SELECT DISTINCT user_id, name, age, friends FROM people
 WHERE name IS NOT NULL AND age IS NOT NULL AND friends IS NOT NULL
 """
+# What a lossless text round trip of the people table reads back.
+READ_BACK_PEOPLE_SQL = "SELECT user_id, name, age, friends FROM people"

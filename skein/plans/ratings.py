@@ -111,3 +111,6 @@ LEFT JOIN movie_titles m ON m.item_id = r.i GROUP BY r.i
 """
 TITLE_DIMENSION_SQL = "SELECT item_id, MIN(title) AS title FROM movie_titles GROUP BY item_id"
 INGEST_RATINGS_SQL = "SELECT DISTINCT user_id, item_id, rating, rated_at FROM ratings WHERE rating BETWEEN 1 AND 5"
+# What a lossless text round trip of ratings and of the title fields reads back.
+READ_BACK_RATINGS_SQL = "SELECT user_id, item_id, rating, rated_at FROM ratings"
+READ_BACK_TITLES_SQL = "SELECT item_id, title FROM movie_titles"

@@ -70,3 +70,5 @@ INGEST_WEATHER_READINGS_SQL = """
 SELECT DISTINCT station_id, obs_date, measure, value, m_flag, q_flag, s_flag, obs_time, loaded_at
 FROM weather_readings WHERE value IS NOT NULL AND value <> -9999 AND q_flag IS NULL
 """
+# The four leading fields a declared-schema read of the readings returns.
+READ_BACK_READINGS_SQL = "SELECT station_id, obs_date, measure, value FROM weather_readings"
