@@ -66,18 +66,20 @@ def friends_by_age_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_by(people(spark, data_dir, ["age", "friends"]), "age", "friends", out="friends_avg", places=2).orderBy("age")
 
 
-PEOPLE_RULES = [
-    ("null name", F.col("name").isNull()),
-    ("null age", F.col("age").isNull()),
-    ("null friends", F.col("friends").isNull()),
-]
+def people_rules() -> list:
+    """Ordered (reason, condition) rejection rules."""
+    return [
+        ("null name", F.col("name").isNull()),
+        ("null age", F.col("age").isNull()),
+        ("null friends", F.col("friends").isNull()),
+    ]
 
 
 def ingest_people(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accept rows with name, age and friends present, write them once each
     as a table, and quarantine the rest with their reason."""
     out = out_dir or new_run_dir(spark, "ingest_people")
-    res = ingest(people(spark, data_dir), PEOPLE_RULES, out)
+    res = ingest(people(spark, data_dir), people_rules(), out)
     return res.accepted(spark, ["user_id", "name", "age", "friends"])
 
 

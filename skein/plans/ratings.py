@@ -57,17 +57,19 @@ def title_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(out)
 
 
-RATING_RULES = [
-    ("null rating", F.col("rating").isNull()),
-    ("rating outside 1-5", ~F.col("rating").between(1, 5)),
-]
+def rating_rules() -> list:
+    """Ordered (reason, condition) rejection rules."""
+    return [
+        ("null rating", F.col("rating").isNull()),
+        ("rating outside 1-5", ~F.col("rating").between(1, 5)),
+    ]
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accept ratings 1..5, write each distinct row once partitioned by the
     UTC year of ``rated_at``, quarantine the rest with their reason."""
     out = out_dir or new_run_dir(spark, "ingest_ratings")
-    res = ingest(ratings(spark, data_dir), RATING_RULES, out,
+    res = ingest(ratings(spark, data_dir), rating_rules(), out,
                  partition_by={"year": year_of_epoch_seconds(F.col("rated_at"))})
     return res.accepted(spark, ["user_id", "item_id", "rating", "rated_at"])
 

@@ -36,11 +36,13 @@ def min_temperature_contains(spark: SparkSession, data_dir: str) -> DataFrame:
     return min_temperature_f(df, kind="TMIN", match="contains", ordered=False)
 
 
-WEATHER_RULES = [
-    ("null value", F.col("value").isNull()),
-    ("missing-value code", F.col("value") == F.lit(MISSING_VALUE)),
-    ("failed quality check", F.col("q_flag").isNotNull()),
-]
+def weather_rules() -> list:
+    """Ordered (reason, condition) rejection rules."""
+    return [
+        ("null value", F.col("value").isNull()),
+        ("missing-value code", F.col("value") == F.lit(MISSING_VALUE)),
+        ("failed quality check", F.col("q_flag").isNotNull()),
+    ]
 
 
 def ingest_weather_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,7 +51,7 @@ def ingest_weather_readings(spark: SparkSession, data_dir: str, out_dir: str | N
     quarantine the rest with their reason."""
     out = out_dir or new_run_dir(spark, "ingest_weather")
     df = readings(spark, data_dir)
-    res = ingest(df, WEATHER_RULES, out, partition_by={"obs_year": year_of_yyyymmdd(F.col("obs_date"))})
+    res = ingest(df, weather_rules(), out, partition_by={"obs_year": year_of_yyyymmdd(F.col("obs_date"))})
     return res.accepted(spark, df.columns)
 
 

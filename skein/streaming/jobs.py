@@ -93,10 +93,12 @@ def stream_customer_totals(spark: SparkSession, source: str, out_dir: str, check
     return _keyed(spark, agg, out_dir, checkpoint_dir, ["cust_id"], once, "customer_totals").current()
 
 
-RATING_STREAM_RULES = [
-    ("null rating", F.col("rating").isNull()),
-    ("rating outside 1-5", ~F.col("rating").between(1, 5)),
-]
+def rating_stream_rules() -> list:
+    """Ordered (reason, condition) rejection rules."""
+    return [
+        ("null rating", F.col("rating").isNull()),
+        ("rating outside 1-5", ~F.col("rating").between(1, 5)),
+    ]
 
 
 def stream_ratings_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
@@ -108,7 +110,7 @@ def stream_ratings_ingest(spark: SparkSession, source: str, out_dir: str, checkp
     columns, whose state lives in the checkpoint; the file sink's commit log
     makes each appended file visible exactly once."""
     s = stream_source(spark, source, "ratings", max_files_per_trigger)
-    tagged = s.withColumn("reason", reject_reason(RATING_STREAM_RULES))
+    tagged = s.withColumn("reason", reject_reason(rating_stream_rules()))
     cols = ["user_id", "item_id", "rating", "rated_at"]
     accepted = (tagged.where(F.col("reason").isNull()).select(cols).dropDuplicates(cols)
                 .withColumn("year", year_of_epoch_seconds(F.col("rated_at"))))
