@@ -59,6 +59,9 @@ def test_neighbor_sets_and_jaccard(ratings):
     assert sets == {10: [], 20: [10], 30: [10, 20], 40: [20, 30], 50: [], 60: [50]}
     got = {(r.item1, r.item2): r.score for r in jaccard.item_jaccard(ratings).collect()}
     assert got == pytest.approx(JACCARD)
+    pairs = jaccard.corated_item_pairs(ratings)
+    wedges = {(r.item1, r.item2): r.score for r in jaccard.wedge_jaccard(pairs).collect()}
+    assert wedges == pytest.approx(JACCARD)
     anchored = {r.item_id: r.score for r in jaccard.anchor_jaccard(ratings, 30).collect()}
     assert anchored == pytest.approx({10: 0.0, 20: 0.5, 40: 1 / 3})
 
