@@ -78,10 +78,12 @@ def anchor_cosine(
 ) -> DataFrame:
     """``(item_id, score, n_pairs)`` for every title co-rated with ``anchor``.
 
-    Anchor-first: only the anchor's raters are joined to their other ratings,
-    so the work is proportional to the anchor's co-ratings, not to all pairs.
+    Anchor-first: the ratings are first semi-joined to the anchor's raters,
+    and only those users' rows are aggregated and joined, so the work is
+    proportional to the anchor's co-ratings, not to all pairs.
     The score is symmetric, so it equals the item_cosine row of the pair."""
-    st = user_item_stats(ratings, user, item, rating)
+    raters = ratings.where(F.col(item) == F.lit(anchor)).select(F.col(user)).distinct()
+    st = user_item_stats(ratings.join(raters, user, "left_semi"), user, item, rating)
     a = st.where(F.col("item") == F.lit(anchor)).select(
         "user", F.col("s").alias("s1"), F.col("q").alias("q1"), F.col("nn").alias("n1"), F.col("c").alias("c1"))
     b = st.where(F.col("item") != F.lit(anchor)).select(
