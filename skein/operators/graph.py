@@ -23,6 +23,7 @@ frontier is broadcast, a large one is shuffled with adaptive skew splitting).
 from __future__ import annotations
 
 import os
+from collections import namedtuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ from skein.operators.ranking import smallest_name, with_names, with_rank
 from skein.session import new_run_dir
 
 _LEVEL_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("distance", T.IntegerType())])
+_Level = namedtuple("_Level", ["level", "new_vertices", "target_hit"])
 _PROGRESS_SCHEMA = T.StructType(
     [T.StructField("level", T.IntegerType()), T.StructField("new_vertices", T.LongType()),
      T.StructField("target_hit", T.BooleanType())]
@@ -88,6 +90,8 @@ class BreadthFirstSearch:
         self.target = None if target is None else int(target)
         self.state_dir = state_dir or new_run_dir(spark, "bfs")
         self._edges_in = edges
+        self._prog: list | None = None
+        self._edge_table: DataFrame | None = None
 
     # -- paths ---------------------------------------------------------------
     def _p(self, *parts: str) -> str:
@@ -98,23 +102,32 @@ class BreadthFirstSearch:
 
     # -- state ---------------------------------------------------------------
     def _progress(self) -> list:
-        try:
-            rows = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(self._p("progress")).collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r.level)
+        """Completed levels, read once from the progress table and then kept
+        current in memory by :meth:`_record` (this object is its only writer
+        while it runs)."""
+        if self._prog is None:
+            try:
+                rows = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(self._p("progress")).collect()
+            except AnalysisException:
+                rows = []
+            self._prog = sorted(((r.level, r.new_vertices, r.target_hit) for r in rows))
+        return [_Level(*t) for t in self._prog]
 
     def _edges(self) -> DataFrame:
-        path = self._p("edges")
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            weighted_edges(self._edges_in).write.mode("overwrite").parquet(path)
-            return self.spark.read.parquet(path)
+        if self._edge_table is None:
+            path = self._p("edges")
+            try:
+                self._edge_table = self.spark.read.parquet(path)
+            except AnalysisException:
+                weighted_edges(self._edges_in).write.mode("overwrite").parquet(path)
+                self._edge_table = self.spark.read.parquet(path)
+        return self._edge_table
 
     def _record(self, level: int, new_vertices: int, target_hit: bool) -> None:
         row = [(level, new_vertices, target_hit)]
         self.spark.createDataFrame(row, _PROGRESS_SCHEMA).write.mode("append").parquet(self._p("progress"))
+        self._progress()
+        self._prog = sorted(set(self._prog) | {(level, new_vertices, target_hit)})
 
     def _level(self, k: int) -> DataFrame:
         return self.spark.read.schema(T.StructType([T.StructField("id", T.LongType())])).parquet(self._level_path(k))
