@@ -122,3 +122,15 @@ def test_rows_to_table_in_chunks(spark, tmp_path):
     recs = [(i, None if i % 3 == 0 else f"n{i}", i % 50, None) for i in range(2500)] + [(1, "n1", 1, None)]
     df = rows_to_table(spark, iter(recs), SCHEMAS["people"], chunk_rows=1000, path=str(tmp_path / "t"))
     assert rows(df.collect()) == rows(recs)
+
+
+def test_strict_parsing_fails_on_bad_fields(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    fields = [("user_id", "bigint"), ("name", "string"), ("age", "int")]
+    ok = spark.createDataFrame([("1,Ann,",), ("2,,40",)], "value string")
+    assert [tuple(r) for r in parse_comma_fields(ok, fields, strict=True).collect()] == [(1, "Ann", None), (2, None, 40)]
+    bad = spark.createDataFrame([("3,Bo,old",)], "value string")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        parse_comma_fields(bad, fields, strict=True).collect()
