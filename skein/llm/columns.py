@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
           "boolean": pa.bool_(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()),
-          "array<int>": pa.list_(pa.int32())}
+          "array<double>": pa.list_(pa.float64())}
 
 #: Rows up to which a side of a join may be broadcast once they are counted.
 BROADCAST_ROWS = 100_000

@@ -160,6 +160,21 @@ def mixture(docs: DataFrame) -> DataFrame:
             .select("doc_id", "source", "size", "source_size", "target", "taken", "pieces"))
 
 
+def mixed_texts(docs: DataFrame) -> DataFrame:
+    """The mix itself: one row per piece taken, with its shard and its place in
+    it, ordered by both.  A document taken whole keeps its text as it is; of one
+    cut by a block's edge, the words are joined by spaces."""
+    pieces = mixture(docs).where("taken > 0").select("doc_id", "size", F.explode("pieces").alias("piece"))
+    texts = docs.select("doc_id", "source", "lang", "text").where(F.length("text") > 0).dropDuplicates(["doc_id"])
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    whole = F.col("piece.words") == F.col("size")
+    part = F.array_join(F.slice(words, (F.col("piece.first_word") + 1).cast("int"), F.col("piece.words").cast("int")), " ")
+    return (pieces.join(texts, "doc_id")
+            .select("piece.shard", "piece.position", "doc_id", "source", "lang", "piece.words",
+                    F.when(whole, F.col("text")).otherwise(part).alias("text"))
+            .repartitionByRange("shard", "position").sortWithinPartitions("shard", "position"))
+
+
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes of every document."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))

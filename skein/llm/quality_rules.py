@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.columns import struct_column
-from skein.llm.textbytes import SubstringHashes, mixed, text_bytes, whole_texts
+from skein.llm.textbytes import SubstringHashes, mixed, text_bytes, whole_texts, window_hashes, word_spans
 from skein.sources.tables import table_path
 
 MIN_WORDS = 10
@@ -64,21 +64,11 @@ def _seen_before(keys: np.ndarray) -> np.ndarray:
     return ~first
 
 
-def _spans(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    edges = np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8))
-    return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-
-
 def _measure_piece(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     n = len(offsets) - 1
-    ends_text = np.zeros(len(data) + 1, bool)
-    ends_text[offsets] = True
     hashes = SubstringHashes(data)
-    # A word ends at white space or where its text does.
     solid = ~_SPACE[data]
-    starts = np.flatnonzero(solid & (np.append(True, ~solid[:-1]) | ends_text[:-1]))
-    ends = np.flatnonzero(solid & (np.append(~solid[1:], True) | ends_text[1:])) + 1
-    owner = np.searchsorted(offsets, starts, "right") - 1
+    starts, ends, owner = word_spans(data, offsets, solid)
     count = lambda flags: np.bincount(owner_of[flags], minlength=n)
     words = np.bincount(owner, minlength=n)
     yield words
@@ -97,13 +87,10 @@ def _measure_piece(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray
     text_key = mixed(np.arange(1, n + 1, dtype=np.uint64))
     yield np.bincount(line_owner[_seen_before(hashes.of(cuts, line_ends) ^ text_key[line_owner])], minlength=n)
     # Words inside a window that stands more than once in the text.
-    word = hashes.of(starts, ends)
-    covered = np.zeros(len(word) + 1, np.int64)
-    m = len(word) - WINDOW_WORDS + 1
-    if m > 0:
-        window = np.zeros(m, np.uint64)
-        for k in range(WINDOW_WORDS):
-            window = mixed(window + word[k:k + m] + np.uint64(k))
+    covered = np.zeros(len(starts) + 1, np.int64)
+    window = window_hashes(hashes.of(starts, ends), WINDOW_WORDS)
+    m = len(window)
+    if m:
         at = np.flatnonzero(owner[:m] == owner[WINDOW_WORDS - 1:])
         at = at[_repeats(window[at] ^ text_key[owner[at]])]
         np.add.at(covered, at, 1)

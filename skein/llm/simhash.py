@@ -132,6 +132,17 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
                                                "component_id")
 
 
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """``docs`` without near-duplicates: of each component the document with
+    the smallest id stays, once if its row is repeated.  Rows without an id
+    stay too."""
+    groups = cut_lineage(near_duplicates(docs))
+    losers = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    kept = docs.join(losers, "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))

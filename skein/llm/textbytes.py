@@ -89,3 +89,23 @@ def pieces(offsets: np.ndarray, overlap: int) -> Iterator[tuple[int, int, int, i
             yield i, j, start, start + PIECE_BYTES
             start += PIECE_BYTES - overlap
         yield i, j, start, end
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, solid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text of every word: a stretch of ``solid`` bytes that
+    ends where they do, or where its text does."""
+    cut = np.zeros(len(data) + 1, bool)
+    cut[offsets] = True
+    before, after = np.append(True, ~solid[:-1])[:len(data)], np.append(~solid[1:], True)[:len(data)]
+    starts = np.flatnonzero(solid & (before | cut[:-1]))
+    ends = np.flatnonzero(solid & (after | cut[1:])) + 1
+    return starts, ends, np.searchsorted(offsets, starts, "right") - 1
+
+
+def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of each ``width`` consecutive word hashes."""
+    n = max(0, len(words) - width + 1)
+    out = np.zeros(n, _U64)
+    for k in range(width):
+        out = mixed(out + words[k:k + n] + _U64(k))
+    return out
