@@ -101,6 +101,23 @@ class BreadthFirstSearch:
         return self._p("levels", f"level={k}")
 
     # -- state ---------------------------------------------------------------
+    def _saved(self, path: str) -> str | None:
+        """The one value written to ``path``, if its write completed."""
+        try:
+            row = self.spark.read.schema("value string").parquet(path).first()
+        except AnalysisException:
+            return None
+        return row and row["value"]
+
+    def _claim_state(self) -> None:
+        """Tie the state folder to this search, or refuse one of another search."""
+        asked = f"source={self.source} target={self.target} max_hops={self.max_hops} inputs={sorted(self._edges_in.inputFiles())}"
+        saved = self._saved(self._p("search"))
+        if saved is None:
+            self.spark.createDataFrame([(asked,)], "value string").write.mode("overwrite").parquet(self._p("search"))
+        elif saved != asked:
+            raise ValueError(f"{self.state_dir} holds the state of another search: {saved}")
+
     def _progress(self) -> list:
         """Completed levels, read once from the progress table and then kept
         current in memory by :meth:`_record` (this object is its only writer
@@ -115,12 +132,12 @@ class BreadthFirstSearch:
 
     def _edges(self) -> DataFrame:
         if self._edge_table is None:
-            path = self._p("edges")
-            try:
-                self._edge_table = self.spark.read.parquet(path)
-            except AnalysisException:
+            path, done = self._p("edges"), self._p("edges_done")
+            # A write that was cut short leaves files too; only the mark set after it counts.
+            if self._saved(done) is None:
                 weighted_edges(self._edges_in).write.mode("overwrite").parquet(path)
-                self._edge_table = self.spark.read.parquet(path)
+                self.spark.createDataFrame([("written",)], "value string").write.mode("overwrite").parquet(done)
+            self._edge_table = self.spark.read.parquet(path)
         return self._edge_table
 
     def _record(self, level: int, new_vertices: int, target_hit: bool) -> None:
@@ -151,6 +168,7 @@ class BreadthFirstSearch:
 
     # -- the loop -------------------------------------------------------------
     def run(self, level_budget: int | None = None) -> "BreadthFirstSearch":
+        self._claim_state()
         prog = self._progress()
         if not prog:
             self.spark.createDataFrame([(self.source,)], "id long").write.mode("overwrite").parquet(self._level_path(0))
@@ -176,6 +194,10 @@ class BreadthFirstSearch:
         return self
 
     def distances(self) -> DataFrame:
+        """Distances of a finished search; one that was stopped by its level
+        budget has only those in :meth:`visited` so far."""
+        if not self.finished():
+            raise RuntimeError("the search has levels left; run it on, or read visited()")
         return self.visited().where(F.col("distance") <= self.max_hops)
 
     def separation(self) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def reject_reason(rules: list[tuple[str, Column]]) -> Column:
@@ -37,15 +38,20 @@ def split_by_rules(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[Data
 
 @dataclass
 class IngestResult:
+    """Where the rows went, and their schemas: a table without any row has no
+    file to infer one from."""
+
     accepted_path: str
     quarantine_path: str
+    accepted_schema: T.StructType
+    quarantine_schema: T.StructType
 
     def accepted(self, spark: SparkSession, columns: list[str] | None = None) -> DataFrame:
-        df = spark.read.parquet(self.accepted_path)
+        df = spark.read.schema(self.accepted_schema).parquet(self.accepted_path)
         return df.select(columns) if columns else df
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.quarantine_path)
+        return spark.read.schema(self.quarantine_schema).parquet(self.quarantine_path)
 
 
 def ingest(
@@ -68,7 +74,7 @@ def ingest(
     else:
         writer_df.write.mode("overwrite").parquet(acc_path)
     rejected.write.mode("overwrite").parquet(q_path)
-    return IngestResult(acc_path, q_path)
+    return IngestResult(acc_path, q_path, writer_df.schema, rejected.schema)
 
 
 def year_of_epoch_seconds(c: Column) -> Column:

@@ -1,71 +1,49 @@
-"""Approximate counting in bounded memory.
+"""Approximate counting in bounded memory, with Spark's own sketches.
 
-Heavy hitters use the mergeable Misra–Gries summary: every input partition
-folds its Arrow batches into a table of at most ``capacity`` counters, the
-per-partition summaries (at most partitions x capacity rows) are shuffled and
-summed per key.  Every estimate is a lower bound on the true count and falls
-short of it by at most N / (capacity + 1), N being the number of rows, however
-the rows are spread over partitions.  Distinct counting uses Spark's built-in
-theta sketches, which are exact below their nominal size.
+Frequent items come from the frequent-items sketch behind ``approx_top_k``: it
+counts a fixed number of keys whatever the input holds, in every task and in
+the merged result.  Its counts are never too low, and too high by at most 3.5
+rows in as many as its table has places.  Distinct counting uses theta
+sketches, which are exact below their nominal size.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from skein.session import cut_lineage
+_SKETCH_ERROR = 3.5
 
-_TOTAL_FLAG = "_total"
 
-
-def _summary_fn(key: str, capacity: int):
-    def fold(batches):
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            col = pdf[key]
-            rows += len(col)
-            counts = col.value_counts(dropna=True)
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({key: summary.index, "n_est": summary.values.astype("int64"), _TOTAL_FLAG: False})
-        total = pd.DataFrame({key: [None], "n_est": [rows], _TOTAL_FLAG: [True]})
-        yield pd.concat([out, total], ignore_index=True) if len(out) else total
-
-    return fold
-
-
-def heavy_hitter_summary(df: DataFrame, key: str, error: float) -> tuple[DataFrame, int]:
-    """Merged Misra–Gries summary of ``key`` with per-key error at most
-    ``error`` x N.  Returns the ``(key, n_est)`` summary and N."""
-    capacity = int(math.ceil(1.0 / error))
-    key_type = df.schema[key].dataType
-    schema = T.StructType([T.StructField(key, key_type), T.StructField("n_est", T.LongType()),
-                           T.StructField(_TOTAL_FLAG, T.BooleanType())])
-    parts = df.select(key).mapInPandas(_summary_fn(key, capacity), schema)
-    merged = cut_lineage(parts.groupBy(key, _TOTAL_FLAG).agg(F.sum("n_est").alias("n_est")))
-    n_rows = merged.where(F.col(_TOTAL_FLAG)).agg(F.coalesce(F.sum("n_est"), F.lit(0))).first()[0]
-    return merged.where(~F.col(_TOTAL_FLAG)).select(key, F.col("n_est").cast("long")), int(n_rows)
+def _frequent(df: DataFrame, key: str, k: int, error: float) -> DataFrame:
+    """Up to ``k`` keys with ``n_est``, at most ``error`` x N below the true
+    count and never above it, and N as ``n_rows``."""
+    tracked = max(k, math.ceil(_SKETCH_ERROR / error))
+    one = df.where(F.col(key).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{key}`, {k}, {tracked})").alias("top"), F.count("*").alias("n_rows"))
+    surplus = F.floor(F.col("n_rows") * error)
+    return (one.select("n_rows", F.explode("top").alias("t"))
+            .select(F.col("t.item").alias(key), F.greatest(F.col("t.count") - surplus, F.lit(0)).cast("long").alias("n_est"),
+                    "n_rows"))
 
 
 def approx_top_k(df: DataFrame, key: str, k: int = 10, error: float = 0.001) -> DataFrame:
-    """The ``k`` keys with the largest estimated counts (ties by smaller key)."""
-    summary, _ = heavy_hitter_summary(df, key, error)
-    return summary.orderBy(F.col("n_est").desc(), F.col(key).asc()).limit(k)
+    """The ``k`` keys with the largest estimated counts (ties by smaller key).
+    Where no key stands out, any others fill the list; their counts are below
+    the error, so they are estimated as 0."""
+    found = _frequent(df, key, k, error).select(key, "n_est")
+    fill = df.select(key).where(F.col(key).isNotNull()).distinct().limit(2 * k).select(key, F.lit(0).cast("long").alias("n_est"))
+    return (found.union(fill).groupBy(key).agg(F.max("n_est").alias("n_est"))
+            .orderBy(F.col("n_est").desc(), F.col(key).asc()).limit(k))
 
 
 def approx_frequent(df: DataFrame, key: str, support: float = 0.001, error: float = 0.0001) -> DataFrame:
     """Every key with true count >= support x N, none below (support - error) x N,
     each with an estimate within error x N below its true count."""
-    summary, n_rows = heavy_hitter_summary(df, key, error)
-    return summary.where(F.col("n_est") >= F.lit((support - error) * n_rows))
+    found = _frequent(df, key, math.ceil(1 / (support - error)), error)
+    return found.where(F.col("n_est") >= (support - error) * F.col("n_rows")).select(key, "n_est")
 
 
 def approx_distinct_by(df: DataFrame, key: str, value: str, lg_nom_entries: int = 12, out: str = "n_est") -> DataFrame:

@@ -94,7 +94,7 @@ def total_by(
     Amounts are summed as decimals, so the total is independent of row order
     and partitioning; it is then optionally rounded (halves away from zero, on
     the exact decimal) and returned as a double.  All-null keys give null."""
-    dec = F.col(amount).cast("decimal(30,2)") if dict(df.dtypes)[amount] in ("float", "double") else F.col(amount)
+    dec = F.col(amount).cast("decimal(38,10)") if dict(df.dtypes)[amount] in ("float", "double") else F.col(amount)
     total = F.sum(dec)
     if places is not None:
         total = F.round(total, places)

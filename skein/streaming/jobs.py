@@ -3,8 +3,9 @@
 Every job reads its source with Spark's file stream source (files are taken
 in arrival order), keeps its state and progress in ``checkpoint_dir``, and by
 default processes everything available and stops (``availableNow``); run it
-again with the same folders to pick up new files, or pass a processing-time
-trigger to keep it running.  Stopping at any point and restarting with the
+again with the same folders to pick up new files.  With ``once=False`` it keeps
+running, and a keyed job returns its table instead of a result: ``current()``
+reads what has arrived so far, ``query.stop()`` ends the stream.  Stopping at any point and restarting with the
 same folders gives the same final content.
 """
 
@@ -44,53 +45,57 @@ def _run(writer, checkpoint_dir: str, once: bool, name: str):
 
 def _keyed(spark, agg: DataFrame, out_dir: str, checkpoint_dir: str, keys: list[str], once: bool, name: str):
     table = KeyedChangeLog(spark, os.path.join(out_dir, name), keys, agg.schema)
-    _run(agg.writeStream.outputMode("update").foreachBatch(table.sink), checkpoint_dir, once, name)
+    table.query = _run(agg.writeStream.outputMode("update").foreachBatch(table.sink), checkpoint_dir, once, name)
     return table
 
 
 def stream_rating_histogram(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                            once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                            once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame | KeyedChangeLog:
     """Rows per star value (0 and null included), kept current."""
     agg = stream_source(spark, source, "ratings", max_files_per_trigger).groupBy("rating").agg(
         F.count(F.lit(1)).alias("n"))
-    return _keyed(spark, agg, out_dir, checkpoint_dir, ["rating"], once, "rating_histogram").current()
+    table = _keyed(spark, agg, out_dir, checkpoint_dir, ["rating"], once, "rating_histogram")
+    return table.current() if once else table
 
 
 def stream_top_items(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str, k: int = 10,
-                     once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                     once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame | KeyedChangeLog:
     """Per-title counts kept current; the result is their top ``k``."""
     agg = stream_source(spark, source, "ratings", max_files_per_trigger).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n"))
-    counts = _keyed(spark, agg, out_dir, checkpoint_dir, ["item_id"], once, "item_counts").current()
-    return counts.orderBy(F.col("n").desc(), F.col("item_id").asc()).limit(k)
+    table = _keyed(spark, agg, out_dir, checkpoint_dir, ["item_id"], once, "item_counts")
+    return table if not once else table.current().orderBy(F.col("n").desc(), F.col("item_id").asc()).limit(k)
 
 
 def stream_station_min(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                       once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                       once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame | KeyedChangeLog:
     """Lowest exact-``TMIN`` reading per station.  No watermark is set: a row
     counts however late it arrives (state is one value per station)."""
     s = stream_source(spark, source, "weather_readings", max_files_per_trigger)
     agg = (s.where((F.col("measure") == "TMIN") & F.col("value").isNotNull())
            .groupBy("station_id").agg(F.min("value").alias("min_tenths_c")))
-    return _keyed(spark, agg, out_dir, checkpoint_dir, ["station_id"], once, "station_min").current()
+    table = _keyed(spark, agg, out_dir, checkpoint_dir, ["station_id"], once, "station_min")
+    return table.current() if once else table
 
 
 def stream_word_count(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                      once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                      once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame | KeyedChangeLog:
     """Unicode word counts of arriving lines, kept current."""
     s = stream_source(spark, source, "book_lines", max_files_per_trigger)
     agg = s.select(F.explode(tokens("value", "unicode")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _keyed(spark, agg, out_dir, checkpoint_dir, ["word"], once, "word_count").current()
+    table = _keyed(spark, agg, out_dir, checkpoint_dir, ["word"], once, "word_count")
+    return table.current() if once else table
 
 
 def stream_customer_totals(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                           once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                           once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame | KeyedChangeLog:
     """Running exact spend and line count per customer; each micro-batch
     rewrites only the customers it changed."""
     s = stream_source(spark, source, "purchases", max_files_per_trigger)
     agg = s.groupBy("cust_id").agg(F.sum(F.col("amount").cast("decimal(12,2)")).cast("decimal(22,2)").alias("total_spent"),
                                    F.count(F.lit(1)).alias("n_lines"))
-    return _keyed(spark, agg, out_dir, checkpoint_dir, ["cust_id"], once, "customer_totals").current()
+    table = _keyed(spark, agg, out_dir, checkpoint_dir, ["cust_id"], once, "customer_totals")
+    return table.current() if once else table
 
 
 def rating_stream_rules() -> list:
@@ -121,4 +126,4 @@ def stream_ratings_ingest(spark: SparkSession, source: str, out_dir: str, checkp
          checkpoint_dir, once, "ratings_clean")
     _run(rejected.writeStream.format("parquet").option("path", q_path).outputMode("append"),
          checkpoint_dir, once, "ratings_quarantine")
-    return spark.read.parquet(acc_path).select(cols)
+    return spark.read.schema(accepted.schema).parquet(acc_path).select(cols)
