@@ -19,6 +19,8 @@ rerun gives the same mix.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +60,12 @@ def source_targets(sizes: DataFrame) -> DataFrame:
             .drop("limit", "per_weight", "weight"))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often it
+    is used: inside a lambda, Spark would repeat it at every mention."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def hypergeometric(total: Column, marked: Column, drawn: Column, chance: Column) -> Column:
     """How many of ``marked`` blocks are among ``drawn`` of ``total``, for a
     uniform ``chance``.  Counts over twelve deviations from the mean, whose
@@ -77,10 +85,10 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, chance: Column)
     counts = F.sequence(low, high)
     mass = F.aggregate(counts, start(), lambda s, k: F.struct(
         following(s["weight"], k).alias("weight"), (s["sum"] + s["weight"]).alias("sum")), lambda s: s["sum"])
-    return F.aggregate(counts, start(at=low), lambda s, k: F.struct(
+    return once(chance * mass, lambda goal: F.aggregate(counts, start(at=low), lambda s, k: F.struct(
         following(s["weight"], k).alias("weight"), (s["sum"] + s["weight"]).alias("sum"),
-        F.when(s["sum"] + s["weight"] < chance * mass, F.least(k + 1, high)).otherwise(s["at"]).alias("at")),
-        lambda s: s["at"])
+        F.when(s["sum"] + s["weight"] < goal, F.least(k + 1, high)).otherwise(s["at"]).alias("at")),
+        lambda s: s["at"]))
 
 
 def shard_quotas(quotas: DataFrame, levels: int = LEVELS) -> DataFrame:
@@ -98,9 +106,9 @@ def shard_quotas(quotas: DataFrame, levels: int = LEVELS) -> DataFrame:
         def give(state: Column, i: Column) -> Column:
             mine = F.get(F.col("held"), i)
             chance = F.pmod(F.xxhash64(F.lit(level), "shard", i), F.lit(1 << 52)) / float(1 << 52)
-            got = hypergeometric(state["total"], mine, state["left"], chance)
-            return F.struct((state["total"] - mine).alias("total"), (state["left"] - got).alias("left"),
-                            F.concat(state["out"], F.array(got)).alias("out"))
+            return once(hypergeometric(state["total"], mine, state["left"], chance), lambda got: F.struct(
+                (state["total"] - mine).alias("total"), (state["left"] - got).alias("left"),
+                F.concat(state["out"], F.array(got)).alias("out")))
 
         first = F.aggregate(
             F.sequence(F.lit(0), F.size("held") - 1),
