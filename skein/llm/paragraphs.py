@@ -6,10 +6,10 @@ over their five-word shingles, cut into as many bands as it takes to find
 band are compared by exact Jaccard similarity, and what is similar enough forms
 clusters; all but the first paragraph of a cluster are marked for removal.
 
-In a band's bucket every paragraph is compared with the first ``PIVOTS`` of it.
-Up to that size these are all pairs; beyond it the work stays in proportion to
-the bucket, and a paragraph joins the cluster through any of the pivots, or
-through another band.
+In a band's bucket every paragraph is first compared with the smallest one.
+That settles large groups of near copies in one comparison each.  Clusters that
+are still apart are then compared through the first ``PIVOTS`` of them: each
+one's first paragraph with all members of the others.
 
 A paragraph is a line of text.  Lines under ``MIN_WORDS`` words are no
 passages and stay, as do null and empty texts.  Paragraphs of repeated rows
@@ -118,18 +118,30 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     distinct = every.groupBy("key").agg(F.first("bands").alias("bands"))
     keyed = cut_lineage(distinct.select("key", F.explode("bands").alias("band")))
     shared = keyed.join(keyed.groupBy("band").count().where("count > 1").select("band"), "band")
-    ranked = shared.withColumn("n", F.row_number().over(Window.partitionBy("band").orderBy("key")))
-    pivots = ranked.where(F.col("n") <= PIVOTS).select("band", F.col("key").alias("a"))
-    pairs = (shared.select("band", F.col("key").alias("b")).join(pivots, "band").where("a < b OR (a > b)")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    pairs = cut_lineage(pairs)
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    lines = cut_lineage(every.select("key", "line").join(wanted, "key", "left_semi").groupBy("key")
-                        .agg(F.first("line").alias("line")))
-    compared = (pairs.join(lines.select(F.col("key").alias("a"), F.col("line").alias("first")), "a")
-                .join(lines.select(F.col("key").alias("b"), F.col("line").alias("second")), "b")
-                .select("a", "b", struct_column("similarity double", _similar, "first", "second")["similarity"].alias("s")))
-    groups = components(compared.where(F.col("s") >= SIMILARITY).select("a", "b"))
+    shared = cut_lineage(shared)
+    lines = cut_lineage(every.select("key", "line").join(shared.select("key").distinct(), "key", "left_semi")
+                        .groupBy("key").agg(F.first("line").alias("line")))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        sides = (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                 .join(lines.select(F.col("key").alias("a"), F.col("line").alias("first")), "a")
+                 .join(lines.select(F.col("key").alias("b"), F.col("line").alias("second")), "b"))
+        score = struct_column("similarity double", _similar, "first", "second")["similarity"]
+        return cut_lineage(sides.select("a", "b", score.alias("s")).where(F.col("s") >= SIMILARITY).select("a", "b"))
+
+    # First everyone meets the smallest of the bucket, which settles large groups of near copies.
+    least = shared.groupBy("band").agg(F.min("key").alias("a"))
+    near = similar(shared.join(least, "band").where("key <> a").select("a", F.col("key").alias("b")))
+    # Then only what is still apart meets: each cluster's first paragraph and the members of the others.
+    groups = components(near)
+    apart = cut_lineage(shared.join(groups, shared["key"] == groups["node"], "left").select(
+        "band", "key", F.coalesce("component", "key").alias("cluster")))
+    order = Window.partitionBy("band").orderBy("a")
+    pivots = (apart.groupBy("band", F.col("cluster").alias("other")).agg(F.min("key").alias("a"))
+              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= PIVOTS))
+    more = similar(apart.join(pivots, (apart["band"] == pivots["band"]) & (F.col("cluster") != F.col("other")))
+                   .select("a", F.col("key").alias("b")))
+    groups = components(near.union(more))
     clustered = places.join(groups, places["key"] == groups["node"], "left").select(
         "doc_id", "paragraph", "n_words", F.coalesce("component", "key").alias("cluster_id"))
     sizes = clustered.groupBy("cluster_id").agg(
