@@ -58,7 +58,7 @@ class Sparse:
     """Rows of features for training."""
 
     def __init__(self, buckets: Sequence[np.ndarray], values: Sequence[np.ndarray], width: int = BUCKETS):
-        self.row = np.repeat(np.arange(len(buckets)), [len(b) for b in buckets])
+        self.row = np.repeat(np.arange(len(buckets), dtype=np.int32), [len(b) for b in buckets])
         self.bucket = np.concatenate([np.zeros(0, np.int32), *buckets])
         self.value = np.concatenate([np.zeros(0, np.float32), *values])
         self.rows, self.width = len(buckets), width

@@ -6,7 +6,7 @@ over their five-word shingles, cut into as many bands as it takes to find
 band are compared by exact Jaccard similarity, and what is similar enough forms
 clusters; all but the first paragraph of a cluster are marked for removal.
 
-In a band's bucket every paragraph is first compared with the smallest one.
+Every paragraph is first compared with the smallest one in any of its buckets.
 That settles large groups of near copies in one comparison each.  Clusters that
 are still apart are then compared through the first ``PIVOTS`` of them: each
 one's first paragraph with all members of the others.
@@ -129,9 +129,9 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
         score = struct_column("similarity double", _similar, "first", "second")["similarity"]
         return cut_lineage(sides.select("a", "b", score.alias("s")).where(F.col("s") >= SIMILARITY).select("a", "b"))
 
-    # First everyone meets the smallest of the bucket, which settles large groups of near copies.
+    # First everyone meets the smallest paragraph of all its buckets, which settles large groups of near copies.
     least = shared.groupBy("band").agg(F.min("key").alias("a"))
-    near = similar(shared.join(least, "band").where("key <> a").select("a", F.col("key").alias("b")))
+    near = similar(shared.join(least, "band").groupBy(F.col("key").alias("b")).agg(F.min("a").alias("a")).where("a <> b"))
     # Then only what is still apart meets: each cluster's first paragraph and the members of the others.
     groups = components(near)
     apart = cut_lineage(shared.join(groups, shared["key"] == groups["node"], "left").select(

@@ -26,7 +26,7 @@ from skein.llm.columns import struct_column
 from skein.llm.linear import Sparse, fit_ordinal, packed_features, sigmoid, text_scores
 from skein.sources.tables import table_path
 
-MAX_GOOD, MAX_POOR, MAX_POOL = 3000, 2000, 2000
+MAX_GOOD, MAX_POOR, MAX_POOL = 1000, 700, 800
 ROUNDS = 2
 #: A pseudo-label needs this probability, and each round takes so many of either kind at most.
 CONFIDENCE, PER_ROUND = 0.95, 500

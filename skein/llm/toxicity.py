@@ -23,7 +23,7 @@ from skein.llm.columns import struct_column
 from skein.llm.linear import Sparse, fit_ordinal, packed_features, sigmoid, text_scores
 from skein.sources.tables import table_path
 
-MAX_TOXIC, MAX_HARMLESS = 3000, 6000
+MAX_TOXIC, MAX_HARMLESS = 1000, 1500
 GRADES = 4
 #: What a toxic example weighs against a harmless one: missing one is worse.
 TOXIC_IMPORTANCE = 2.0
