@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from skein.operators import jaccard
 from skein.plans import book, ratings, similarity
 
 
@@ -62,10 +61,3 @@ def test_approx_jaccard_bounds(spark, sf):
         assert exact[p] >= 0.4
     high = [p for p, s in exact.items() if s >= 0.6]
     assert sum(p in got for p in high) >= 0.95 * len(high)
-
-
-def test_wedge_and_broadcast_jaccard_agree(spark, sf):
-    r = ratings.ratings(spark, sf, ["user_id", "item_id"])
-    a = {(x.item1, x.item2): x.score for x in jaccard.item_jaccard(r, broadcast_bytes=0).collect()}
-    b = {(x.item1, x.item2): x.score for x in jaccard.item_jaccard(r).collect()}
-    assert a == pytest.approx(b)

@@ -59,9 +59,6 @@ def test_neighbor_sets_and_jaccard(ratings):
     assert sets == {10: [], 20: [10], 30: [10, 20], 40: [20, 30], 50: [], 60: [50]}
     got = {(r.item1, r.item2): r.score for r in jaccard.item_jaccard(ratings).collect()}
     assert got == pytest.approx(JACCARD)
-    pairs = jaccard.corated_item_pairs(ratings)
-    wedges = {(r.item1, r.item2): r.score for r in jaccard.wedge_jaccard(pairs).collect()}
-    assert wedges == pytest.approx(JACCARD)
     anchored = {r.item_id: r.score for r in jaccard.anchor_jaccard(ratings, 30).collect()}
     assert anchored == pytest.approx({10: 0.0, 20: 0.5, 40: 1 / 3})
 
@@ -71,6 +68,30 @@ def test_approx_jaccard_exact_on_small_sets(ratings):
     assert got == pytest.approx(JACCARD)
 
 
+def _jaccard_by_hand(rows):
+    baskets, lower = {}, {}
+    for user, item in rows:
+        baskets.setdefault(user, set()).add(item)
+    for items in baskets.values():
+        for a in items:
+            lower.setdefault(a, set()).update(b for b in items if b < a)
+    return {(a, b): len(lower[a] & lower[b]) / len(lower[a] | lower[b]) for a in lower for b in lower[a]}
+
+
+def test_jaccard_with_a_title_everybody_rated_and_distant_ids(spark):
+    # Ids lie in several blocks of ids; 7 and 400000 are rated by every user.
+    step = jaccard.BLOCK // 3
+    rows = [(u, i) for u in range(60) for i in (7, 400000, 10 + u * step, 10 + (u * u % 60) * step, 10 + u // 2 * step)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long")
+    want = _jaccard_by_hand(rows)
+    assert {(r.item1, r.item2): r.score for r in jaccard.item_jaccard(df).collect()} == pytest.approx(want)
+    # Sets below the sketch size are held whole, so the estimates are exact.
+    assert {(r.item1, r.item2): r.score_est for r in jaccard.approx_jaccard(df, 0.4).collect()} == pytest.approx(
+        {p: s for p, s in want.items() if s >= 0.4})
+    assert {r.item_id: r.score for r in jaccard.anchor_jaccard(df, 400000).collect()} == pytest.approx(
+        {a if b == 400000 else b: s for (a, b), s in want.items() if 400000 in (a, b)})
+
+
 @pytest.fixture
 def adjacency(spark):
     return parse_adjacency(spark.createDataFrame([(line,) for line in GRAPH], "value string"))
