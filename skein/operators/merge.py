@@ -1,80 +1,89 @@
 """A keyed totals table maintained by merging batches, safely re-runnable.
 
-Parquet files cannot be updated in place, so the table is copy-on-write: each
-merged batch produces a new version folder (``v=<n>``) holding the whole
-table, and an append-only log records which batch produced which version.
-Readers take the newest logged version.  A batch id already in the log is
-skipped, so replaying a delivery changes nothing; a merge that dies before its
-log row is written is simply redone into the same version folder.
+Each merge writes the totals of its own batch into a new folder and then adds
+one row to a log, so its cost follows the batch and not the table.  Every
+``snapshot_every`` merges the folder holds the whole table instead.  Readers
+add up the last snapshot and the few folders after it.
+
+A batch id in the log is skipped, so replaying a delivery changes nothing.  A
+merge that dies before its log row is written leaves a folder that nobody
+reads.  One writer at a time; folders before the last snapshot are history and
+may be deleted once no reader uses them.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("version", T.LongType())])
+_LOG_SCHEMA = "batch_id string, version long, folder string, snapshot boolean"
 
 
 class TotalsTable:
-    """Per-key running ``total`` (exact decimal, null while every amount is
-    null) and ``n_lines`` (row count)."""
+    """Per-key running ``total_spent`` (exact decimal, null while every amount
+    is null) and ``n_lines`` (row count)."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "cust_id", amount_type: str = "decimal(22,2)"):
+    def __init__(self, spark: SparkSession, path: str, key: str = "cust_id", amount_type: str = "decimal(22,2)",
+                 snapshot_every: int = 20):
         self.spark = spark
         self.path = path
         self.key = key
         self.amount_type = amount_type
+        self.snapshot_every = snapshot_every
         self.schema = T.StructType([
             T.StructField(key, T.LongType()),
             T.StructField("total_spent", T._parse_datatype_string(amount_type)),
             T.StructField("n_lines", T.LongType()),
         ])
 
-    def _log(self) -> list:
+    def _log(self) -> DataFrame:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(os.path.join(self.path, "_log")).collect()
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(os.path.join(self.path, "_log"))
         except AnalysisException:
-            return []
+            return self.spark.createDataFrame([], _LOG_SCHEMA)
 
-    def applied(self) -> set[str]:
-        return {r.batch_id for r in self._log()}
+    def applied(self, batch_id: str) -> bool:
+        return not self._log().where(F.col("batch_id") == str(batch_id)).isEmpty()
 
-    def version(self) -> int:
-        return max((r.version for r in self._log()), default=0)
+    def _live(self) -> tuple[int, list[str]]:
+        """The newest version, and the folders that make up the table: never
+        more than ``snapshot_every``."""
+        log = self._log()
+        newest, base = log.agg(F.max("version"), F.max(F.when(F.col("snapshot"), F.col("version")))).first()
+        rows = log.where(F.col("version") >= F.lit(base or 0)).select("folder").collect()
+        return newest or 0, [os.path.join(self.path, r.folder) for r in rows]
 
-    def current(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
+    def _added_up(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(self.key).agg(
+            F.sum("total_spent").cast(self.amount_type).alias("total_spent"), F.sum("n_lines").alias("n_lines"))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, f"v={v}"))
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    @staticmethod
-    def batch_totals(batch: DataFrame, key: str, amount: str, amount_type: str) -> DataFrame:
-        return batch.groupBy(key).agg(
-            F.sum(F.col(amount).cast(amount_type)).cast(amount_type).alias("total_spent"),
-            F.count(F.lit(1)).alias("n_lines"))
+    def current(self) -> DataFrame:
+        return self._added_up(self._read(self._live()[1]))
 
     def merge(self, batch: DataFrame, batch_id: str, amount: str = "amount") -> bool:
         """Merge one batch of raw rows; returns False when ``batch_id`` was
         already applied."""
-        if batch_id in self.applied():
+        if self.applied(batch_id):
             return False
-        delta = self.batch_totals(batch, self.key, amount, self.amount_type)
-        cur = self.current()
-        merged = cur.alias("c").join(delta.alias("d"), self.key, "full_outer").select(
-            self.key,
-            F.when(F.col("c.total_spent").isNull() & F.col("d.total_spent").isNull(), F.lit(None))
-            .otherwise(F.coalesce(F.col("c.total_spent"), F.lit(0)) + F.coalesce(F.col("d.total_spent"), F.lit(0)))
-            .cast(self.amount_type).alias("total_spent"),
-            (F.coalesce(F.col("c.n_lines"), F.lit(0)) + F.coalesce(F.col("d.n_lines"), F.lit(0))).cast("long").alias("n_lines"),
-        )
-        v = self.version() + 1
-        merged.write.mode("overwrite").parquet(os.path.join(self.path, f"v={v}"))
-        self.spark.createDataFrame([(str(batch_id), v)], _LOG_SCHEMA).write.mode("append").parquet(
-            os.path.join(self.path, "_log"))
+        newest, folders = self._live()
+        version = newest + 1
+        snapshot = version % self.snapshot_every == 0
+        totals = self._added_up(batch.select(
+            self.key, F.col(amount).cast(self.amount_type).alias("total_spent"), F.lit(1).cast("long").alias("n_lines")))
+        if snapshot:
+            totals = self._added_up(self._read(folders).unionByName(totals))
+        folder = f"v{version}-{uuid.uuid4().hex}"
+        totals.write.parquet(os.path.join(self.path, folder))
+        self.spark.createDataFrame([(str(batch_id), version, folder, snapshot)], _LOG_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(os.path.join(self.path, "_log"))
         return True

@@ -16,16 +16,32 @@ from skein.sources.tables import SCHEMAS
 from .helpers import rows
 
 
-def test_totals_table_is_idempotent(spark, sf001, tmp_path):
+@pytest.mark.parametrize("snapshot_every", [2, 20])
+def test_totals_table_is_idempotent(spark, sf001, tmp_path, snapshot_every):
     src = purchases.purchases(spark, sf001)
     bucket = F.pmod(F.xxhash64(*src.columns), F.lit(5))
-    table = TotalsTable(spark, str(tmp_path / "totals"))
-    for b in [0, 1, 2, 2, 3, 4, 0]:
-        table.merge(src.where(bucket == b), str(b))
+    table = TotalsTable(spark, str(tmp_path / "totals"), snapshot_every=snapshot_every)
+    assert table.current().collect() == []
+    merged = [table.merge(src.where(bucket == b), str(b)) for b in [0, 1, 2, 2, 3, 4, 0]]
+    assert merged == [True, True, True, False, True, True, False]
     want = src.groupBy("cust_id").agg(F.sum("amount").cast("decimal(22,2)").alias("t"),
                                       F.count(F.lit(1)).alias("n")).collect()
     assert rows(table.current().collect()) == rows(want)
-    assert table.applied() == {"0", "1", "2", "3", "4"}
+    assert all(table.applied(str(b)) for b in range(5)) and not table.applied("5")
+
+
+def test_a_merge_leaves_earlier_files_alone_and_an_unlogged_one_is_redone(spark, tmp_path):
+    table = TotalsTable(spark, str(tmp_path / "totals"))
+    batch = spark.createDataFrame([(1, 2.5), (1, None), (2, None)], "cust_id long, amount double")
+    table.merge(batch, "a")
+    before = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet") if f.is_file()}
+    # What a merge that died before its log row leaves behind.
+    batch.selectExpr("cust_id", "CAST(9 AS DECIMAL(22,2)) AS total_spent", "9L AS n_lines").write.parquet(
+        str(tmp_path / "totals" / "v2-unfinished"))
+    assert table.merge(batch.where("cust_id = 1"), "b")
+    assert {f: f.stat().st_mtime_ns for f in before} == before
+    assert {tuple(r) for r in table.current().selectExpr("cust_id", "CAST(total_spent AS DOUBLE)", "n_lines").collect()} == {
+        (1, 5.0, 4), (2, None, 1)}
 
 
 def test_dense_index_is_dense_and_unique(spark):
