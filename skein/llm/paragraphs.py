@@ -8,8 +8,8 @@ clusters; all but the first paragraph of a cluster are marked for removal.
 
 Every paragraph is first compared with the smallest one in any of its buckets.
 That settles large groups of near copies in one comparison each.  Clusters that
-are still apart are then compared through the first ``PIVOTS`` of them: each
-one's first paragraph with all members of the others.
+are still apart are then compared, each one's first paragraph with all members of
+the others, in turns of ``PIVOTS`` clusters of a bucket until all had theirs.
 
 A paragraph is a line of text.  Lines under ``MIN_WORDS`` words are no
 passages and stay, as do null and empty texts.  Paragraphs of repeated rows
@@ -37,6 +37,7 @@ SIMILARITY = 0.8
 MIN_WORDS = 20
 ROWS_PER_BAND = 4
 RECALL = 0.99
+#: Clusters of a bucket that are compared with the others in one turn.
 PIVOTS = 32
 
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -137,11 +138,15 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     apart = cut_lineage(shared.join(groups, shared["key"] == groups["node"], "left").select(
         "band", "key", F.coalesce("component", "key").alias("cluster")))
     order = Window.partitionBy("band").orderBy("a")
-    pivots = (apart.groupBy("band", F.col("cluster").alias("other")).agg(F.min("key").alias("a"))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= PIVOTS))
-    more = similar(apart.join(pivots, (apart["band"] == pivots["band"]) & (F.col("cluster") != F.col("other")))
-                   .select("a", F.col("key").alias("b")))
-    groups = components(near.union(more))
+    pivots = cut_lineage(apart.groupBy("band", F.col("cluster").alias("other")).agg(F.min("key").alias("a"))
+                         .withColumn("n", F.row_number().over(order)))
+    most = pivots.agg(F.max("n")).first()[0] or 0
+    for done in range(0, most if most > 1 else 0, PIVOTS):
+        turn = pivots.where(F.col("n").between(done + 1, done + PIVOTS))
+        near = near.union(similar(
+            apart.join(turn, (apart["band"] == turn["band"]) & (F.col("cluster") != F.col("other")))
+            .select("a", F.col("key").alias("b"))))
+    groups = components(near)
     clustered = places.join(groups, places["key"] == groups["node"], "left").select(
         "doc_id", "paragraph", "n_words", F.coalesce("component", "key").alias("cluster_id"))
     sizes = clustered.groupBy("cluster_id").agg(

@@ -122,7 +122,9 @@ def test_texts_longer_than_a_piece(spark, rows, monkeypatch):
     check_stripped(spark, [(1, long_text * 2, "en", "s", 1), (2, prose(8, 300), "en", "s", 1)], 1)
 
 
-def test_repeated_paragraphs(spark, rows):
+@pytest.mark.parametrize("in_one_turn", [1, 32])
+def test_repeated_paragraphs(spark, rows, monkeypatch, in_one_turn):
+    monkeypatch.setattr(paragraphs, "PIVOTS", in_one_turn)
     got = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, SCHEMA)).collect()
     by_cluster = {}
     for r in got:
