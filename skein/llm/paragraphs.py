@@ -93,20 +93,24 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "paragraph", "n_words", "key", "bands", "line"])
 
 
+def _shingle_sets(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each line: keys that also tell lines apart, in
+    order, and the line of each."""
+    data, offsets = text_bytes(lines)
+    starts, ends, owner = word_spans(data, offsets, _SOLID[data])
+    shingles = window_hashes(SubstringHashes(_LOWER[data]).of(starts, ends), SHINGLE_WORDS)
+    inside = owner[:len(shingles)] == owner[SHINGLE_WORDS - 1:]
+    owner = owner[:len(shingles)][inside]
+    keys, at = np.unique(mixed(shingles[inside] ^ mixed(owner.astype(np.uint64))), return_index=True)
+    return keys, owner[at]
+
+
 def _similar(first: pa.Array, second: pa.Array) -> list:
     """Exact Jaccard similarity of the shingle sets of two lines."""
-    sides = []
-    for texts in (first, second):
-        data, offsets = text_bytes(texts)
-        starts, ends, owner = word_spans(data, offsets, _SOLID[data])
-        words = SubstringHashes(_LOWER[data]).of(starts, ends)
-        sides.append(np.split(words, np.searchsorted(owner, np.arange(1, len(texts)))))
-    out = []
-    for a, b in zip(*sides, strict=True):
-        a, b = np.unique(window_hashes(a, SHINGLE_WORDS)), np.unique(window_hashes(b, SHINGLE_WORDS))
-        common = len(np.intersect1d(a, b, assume_unique=True))
-        out.append(common / max(1, len(a) + len(b) - common))
-    return [out]
+    (a, line_a), (b, line_b) = _shingle_sets(first), _shingle_sets(second)
+    shared = line_a[np.intersect1d(a, b, assume_unique=True, return_indices=True)[1]]
+    common, in_a, in_b = (np.bincount(line, minlength=len(first)) for line in (shared, line_a, line_b))
+    return [common / np.maximum(1, in_a + in_b - common)]
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -152,3 +153,17 @@ def test_pipeline_keeps_clean_documents(spark, rows, tmp_path):
     mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert mix and all(r.words == len(r.text.split()) for r in mix)
     assert corpus_pipeline.mix_sources(spark, docs.limit(0), str(tmp_path)).collect() == []
+
+
+def test_line_similarity_equals_sets_of_shingles():
+    words = [f"w{i * i % 37}" for i in range(60)]
+    lines = [" ".join(words[:40]), " ".join(words[5:45]), " ".join(words[:20] * 3), "One, two three four five SIX!", "a b"]
+    others = [" ".join(words[:40]), " ".join(words[:40]), " ".join(words[:22]), "one two three four five six", "a b"]
+
+    def shingles(line):
+        found = "".join(c if c.isalnum() else " " for c in line.lower()).split()
+        return {tuple(found[i:i + 5]) for i in range(len(found) - 4)}
+
+    want = [len(shingles(a) & shingles(b)) / max(1, len(shingles(a) | shingles(b))) for a, b in zip(lines, others, strict=True)]
+    assert paragraphs._similar(pa.array(lines), pa.array(others))[0].tolist() == pytest.approx(want)
+    assert len(paragraphs._similar(pa.array([], pa.string()), pa.array([], pa.string()))[0]) == 0
