@@ -9,7 +9,7 @@ clusters; all but the first paragraph of a cluster are marked for removal.
 Every paragraph is first compared with the smallest one in any of its buckets.
 That settles large groups of near copies in one comparison each.  Clusters that
 are still apart are then compared, each one's first paragraph with all members of
-the others, in turns of ``PIVOTS`` clusters of a bucket until all had theirs.
+the others, in turns of a few clusters of a bucket until all had theirs.
 
 A paragraph is a line of text.  Lines under ``MIN_WORDS`` words are no
 passages and stay, as do null and empty texts.  Paragraphs of repeated rows
@@ -37,8 +37,8 @@ SIMILARITY = 0.8
 MIN_WORDS = 20
 ROWS_PER_BAND = 4
 RECALL = 0.99
-#: Clusters of a bucket that are compared with the others in one turn.
-PIVOTS = 32
+#: Clusters of a bucket that are compared with the others in the first turn; each turn takes twice as many.
+PIVOTS = 4
 
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _SOLID = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
@@ -137,20 +137,26 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     # First everyone meets the smallest paragraph of all its buckets, which settles large groups of near copies.
     least = shared.groupBy("band").agg(F.min("key").alias("a"))
     near = similar(shared.join(least, "band").groupBy(F.col("key").alias("b")).agg(F.min("a").alias("a")).where("a <> b"))
-    # Then only what is still apart meets: each cluster's first paragraph and the members of the others.
-    groups = components(near)
-    apart = cut_lineage(shared.join(groups, shared["key"] == groups["node"], "left").select(
-        "band", "key", F.coalesce("component", "key").alias("cluster")))
-    order = Window.partitionBy("band").orderBy("a")
-    pivots = cut_lineage(apart.groupBy("band", F.col("cluster").alias("other")).agg(F.min("key").alias("a"))
-                         .withColumn("n", F.row_number().over(order)))
-    most = pivots.agg(F.max("n")).first()[0] or 0
-    for done in range(0, most if most > 1 else 0, PIVOTS):
-        turn = pivots.where(F.col("n").between(done + 1, done + PIVOTS))
-        near = near.union(similar(
-            apart.join(turn, (apart["band"] == turn["band"]) & (F.col("cluster") != F.col("other")))
-            .select("a", F.col("key").alias("b"))))
-    groups = components(near)
+    # Then only what is still apart meets: a cluster's first paragraph and the members of the others.  Clusters that
+    # a turn has joined need no further comparison, so turns start small and grow.
+    groups, size, done = components(near), PIVOTS, None
+    while True:
+        apart = cut_lineage(shared.join(groups, shared["key"] == groups["node"], "left").select(
+            "band", "key", F.coalesce("component", "key").alias("cluster")))
+        firsts = apart.groupBy("band", F.col("cluster").alias("other")).agg(F.min("key").alias("a"))
+        waiting = firsts.join(firsts.groupBy("band").count().where("count > 1"), "band", "left_semi")
+        if done is not None:
+            waiting = waiting.join(done, ["band", "a"], "left_anti")
+        order = Window.partitionBy("band").orderBy("a")
+        turn = cut_lineage(waiting.withColumn("n", F.row_number().over(order)).where(F.col("n") <= size)
+                           .select(F.col("band").alias("bucket"), "other", "a"))
+        if turn.isEmpty():
+            break
+        near = near.union(similar(apart.join(turn, (F.col("band") == F.col("bucket")) & (F.col("cluster") != F.col("other")))
+                                  .select("a", F.col("key").alias("b"))))
+        compared = turn.select(F.col("bucket").alias("band"), "a")
+        done = compared if done is None else done.union(compared)
+        groups, size = components(near), 2 * size
     clustered = places.join(groups, places["key"] == groups["node"], "left").select(
         "doc_id", "paragraph", "n_words", F.coalesce("component", "key").alias("cluster_id"))
     sizes = clustered.groupBy("cluster_id").agg(
