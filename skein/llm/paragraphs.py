@@ -7,9 +7,9 @@ band are compared by exact Jaccard similarity, and what is similar enough forms
 clusters; all but the first paragraph of a cluster are marked for removal.
 
 Every paragraph is first compared with the smallest one in any of its buckets.
-That settles large groups of near copies in one comparison each.  Clusters that
-are still apart are then compared, each one's first paragraph with all members of
-the others, in turns of a few clusters of a bucket until all had theirs.
+That settles large groups of near copies in one comparison each.  In buckets
+that still hold several clusters all members are then compared, block by block,
+so every pair that shares a bucket is either joined already or compared itself.
 
 A paragraph is a line of text.  Lines under ``MIN_WORDS`` words are no
 passages and stay, as do null and empty texts.  Paragraphs of repeated rows
@@ -37,8 +37,10 @@ SIMILARITY = 0.8
 MIN_WORDS = 20
 ROWS_PER_BAND = 4
 RECALL = 0.99
-#: Clusters of a bucket that are compared with the others in the first turn; each turn takes twice as many.
-PIVOTS = 4
+#: Paragraphs of a bucket in one block; a task compares two blocks at a time.
+BLOCK = 256
+#: Shingles that a block comparison looks at together.
+SHINGLES_AT_ONCE = 4096
 
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _SOLID = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
@@ -113,6 +115,55 @@ def _similar(first: pa.Array, second: pa.Array) -> list:
     return [common / np.maximum(1, in_a + in_b - common)]
 
 
+def _joined(block: pa.Table) -> pa.Table:
+    """Clusters among the paragraphs of a block: each one's key and the smallest
+    key that it reaches over similar pairs, where that is another one."""
+    block = block.sort_by("key")
+    found = []
+    for i, j in whole_texts(text_bytes(block["line"])[1]):
+        data, offsets = text_bytes(block["line"][i:j])
+        starts, ends, owner = word_spans(data, offsets, _SOLID[data])
+        shingles = window_hashes(SubstringHashes(_LOWER[data]).of(starts, ends), SHINGLE_WORDS)
+        inside = owner[:len(shingles)] == owner[SHINGLE_WORDS - 1:]
+        found.append((shingles[inside], owner[:len(shingles)][inside] + i))
+    shingles, owner = (np.concatenate(parts) for parts in zip(*found, strict=True))
+    _, column = np.unique(shingles, return_inverse=True)
+    cells = np.unique(column * len(block) + owner)  # each shingle of a paragraph once
+    column, owner = cells // len(block), cells % len(block)
+    sizes, common = np.bincount(owner, minlength=len(block)), np.zeros((len(block), len(block)))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, SHINGLES_AT_ONCE):
+        a, b = np.searchsorted(column, [first, first + SHINGLES_AT_ONCE])
+        has = np.zeros((len(block), SHINGLES_AT_ONCE), np.float32)
+        has[owner[a:b], column[a:b] - first] = 1
+        common += has @ has.T
+    near = common / np.maximum(1, sizes[:, None] + sizes - common) >= SIMILARITY
+    np.fill_diagonal(near, True)
+    label, before = np.arange(len(block)), None
+    while before is None or (label != before).any():
+        before, label = label, np.where(near, label, len(block)).min(axis=1)
+    moved = np.flatnonzero(label != np.arange(len(block)))
+    keys = block["key"].combine_chunks()
+    return pa.table({"a": keys.take(pa.array(label[moved])), "b": keys.take(pa.array(moved))})
+
+
+def _block_links(apart: DataFrame, lines: DataFrame) -> DataFrame:
+    """Links between paragraphs (band, key, cluster) that share a bucket and are
+    similar, for buckets with more than one cluster."""
+    several = apart.groupBy("band").agg(F.min("cluster").alias("x"), F.max("cluster").alias("y")).where("x <> y")
+    # In order of their clusters, so that most blocks of a large cluster hold nothing else and need not meet.
+    order = Window.partitionBy("band").orderBy("cluster", "key")
+    members = cut_lineage(apart.join(several.select("band"), "band", "left_semi").withColumn(
+        "block", F.floor((F.row_number().over(order) - 1) / BLOCK)))
+    blocks = members.groupBy("band", "block").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"))
+    other = blocks.select("band", F.col("block").alias("j"), F.col("low").alias("low_j"), F.col("high").alias("high_j"))
+    alone = blocks.groupBy("band").agg((F.count("*") == 1).alias("alone"))
+    meet = (blocks.withColumnRenamed("block", "i").join(other, "band").join(alone, "band")
+            .where("(i < j OR alone) AND least(low, low_j) <> greatest(high, high_j)")
+            .select("band", "i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block")))
+    return (members.join(meet, ["band", "block"]).join(lines, "key").select("band", "i", "j", "key", "line")
+            .groupBy("band", "i", "j").applyInArrow(_joined, "a long, b long"))
+
+
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     """Paragraphs of ``docs`` (doc_id, text) that have near copies: document,
     line number (from 0), words, cluster, its size, and whether the paragraph
@@ -137,26 +188,10 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     # First everyone meets the smallest paragraph of all its buckets, which settles large groups of near copies.
     least = shared.groupBy("band").agg(F.min("key").alias("a"))
     near = similar(shared.join(least, "band").groupBy(F.col("key").alias("b")).agg(F.min("a").alias("a")).where("a <> b"))
-    # Then only what is still apart meets: a cluster's first paragraph and the members of the others.  Clusters that
-    # a turn has joined need no further comparison, so turns start small and grow.
-    groups, size, done = components(near), PIVOTS, None
-    while True:
-        apart = cut_lineage(shared.join(groups, shared["key"] == groups["node"], "left").select(
-            "band", "key", F.coalesce("component", "key").alias("cluster")))
-        firsts = apart.groupBy("band", F.col("cluster").alias("other")).agg(F.min("key").alias("a"))
-        waiting = firsts.join(firsts.groupBy("band").count().where("count > 1"), "band", "left_semi")
-        if done is not None:
-            waiting = waiting.join(done, ["band", "a"], "left_anti")
-        order = Window.partitionBy("band").orderBy("a")
-        turn = cut_lineage(waiting.withColumn("n", F.row_number().over(order)).where(F.col("n") <= size)
-                           .select(F.col("band").alias("bucket"), "other", "a"))
-        if turn.isEmpty():
-            break
-        near = near.union(similar(apart.join(turn, (F.col("band") == F.col("bucket")) & (F.col("cluster") != F.col("other")))
-                                  .select("a", F.col("key").alias("b"))))
-        compared = turn.select(F.col("bucket").alias("band"), "a")
-        done = compared if done is None else done.union(compared)
-        groups, size = components(near), 2 * size
+    groups = components(near)
+    apart = cut_lineage(shared.join(groups, shared["key"] == groups["node"], "left").select(
+        "band", "key", F.coalesce("component", "key").alias("cluster")))
+    groups = components(near.union(_block_links(apart, lines)))
     clustered = places.join(groups, places["key"] == groups["node"], "left").select(
         "doc_id", "paragraph", "n_words", F.coalesce("component", "key").alias("cluster_id"))
     sizes = clustered.groupBy("cluster_id").agg(

@@ -123,9 +123,9 @@ def test_texts_longer_than_a_piece(spark, rows, monkeypatch):
     check_stripped(spark, [(1, long_text * 2, "en", "s", 1), (2, prose(8, 300), "en", "s", 1)], 1)
 
 
-@pytest.mark.parametrize("in_one_turn", [1, 32])
-def test_repeated_paragraphs(spark, rows, monkeypatch, in_one_turn):
-    monkeypatch.setattr(paragraphs, "PIVOTS", in_one_turn)
+@pytest.mark.parametrize("block", [3, 256])
+def test_repeated_paragraphs(spark, rows, monkeypatch, block):
+    monkeypatch.setattr(paragraphs, "BLOCK", block)
     got = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, SCHEMA)).collect()
     by_cluster = {}
     for r in got:
@@ -138,6 +138,27 @@ def test_repeated_paragraphs(spark, rows, monkeypatch, in_one_turn):
     assert paragraphs.bands_needed(0.8, 4, 0.99) == 9
 
 
+@pytest.mark.parametrize("block", [4, 256])
+def test_no_similar_pair_of_a_bucket_stays_apart(spark, monkeypatch, block):
+    monkeypatch.setattr(paragraphs, "BLOCK", block)
+    rng, words = np.random.default_rng(5), prose(77, 60).split()
+    lines = []
+    for k in range(90):  # each a few changes away from an earlier one, so that most pairs are not similar
+        line = (lines[rng.integers(0, len(lines))] if lines else " ".join(words)).split()
+        for at in rng.integers(0, 60, 1 + k % 2):
+            line[at] = f"other{k}"
+        lines.append(" ".join(line))
+    keyed = next(paragraphs._paragraphs(iter([pa.record_batch({"doc_id": range(90), "text": lines})])))
+    bands = [set(b) for b in keyed["bands"].to_pylist()]
+    pairs = [(i, j) for i in range(90) for j in range(i) if bands[i] & bands[j]]
+    scores = paragraphs._similar(*(pa.array([lines[p[k]] for p in pairs]) for k in (0, 1)))[0]
+    want = components.components(spark.createDataFrame([p for p, s in zip(pairs, scores, strict=True) if s >= 0.8], "a long, b long"))
+    grouped_by = lambda found: {frozenset(i for i, c in found if c == k) for k in {c for _, c in found}}
+    got = paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    got = grouped_by([(r.doc_id, r.cluster_id) for r in got.collect()])
+    assert got == grouped_by([(r.node, r.component) for r in want.collect()]) and len(got) > 1
+
+
 def test_pipeline_keeps_clean_documents(spark, rows, tmp_path):
     clean = [(1000 + i, prose(1000 + i, 60), "en", "s1", 300) for i in range(30)]
     leak = prose(5000, 30)
