@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +53,21 @@ def bands_needed(similarity: float, rows: int, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
 
-def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Long lines of each text: line number, words, hash of the words, and the
-    band keys of the signature."""
+def _band_keys(shingles: np.ndarray, first: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """Band keys of each paragraph, whose shingles begin at ``first``."""
+    found = []
+    for b in range(0, len(salts), ROWS_PER_BAND):
+        band = np.zeros(len(first), np.uint64)
+        for salt in salts[b:b + ROWS_PER_BAND]:
+            band = mixed(band + np.minimum.reduceat((shingles ^ salt) * np.uint64(0x9E3779B97F4A7C15), first))
+        found.append(band + np.uint64(b))
+    return np.stack(found, axis=1).ravel()
+
+
+def _paragraphs(batches: Iterator[pa.RecordBatch], wanted: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    """Long lines of each text, with the columns ``wanted``: document, number of
+    the line, its words, a hash of them (key), the band keys of its signature,
+    and the line itself."""
     bands = bands_needed(SIMILARITY, ROWS_PER_BAND, RECALL)
     salts = mixed(np.arange(1, bands * ROWS_PER_BAND + 1, dtype=np.uint64))
     for batch in batches:
@@ -77,22 +90,19 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Order matters for equality, so the shingles' places take part.
             place = np.arange(len(shingles)) - first[np.searchsorted(long_lines, line_of)]
             key = mixed(np.add.reduceat(mixed(shingles ^ mixed(place.astype(np.uint64))), first))
-            found = []
-            for b in range(bands):
-                band = np.zeros(len(first), np.uint64)
-                for salt in salts[b * ROWS_PER_BAND:(b + 1) * ROWS_PER_BAND]:
-                    band = mixed(band + np.minimum.reduceat((shingles ^ salt) * np.uint64(0x9E3779B97F4A7C15), first))
-                found.append(band + np.uint64(b))
             owner = np.searchsorted(at, lines[long_lines], "right") - 1
-            number = np.searchsorted(lines, lines[long_lines]) - np.searchsorted(lines, at[owner])
-            keys = pa.ListArray.from_arrays(np.arange(len(first) + 1, dtype=np.int32) * bands,
-                                            np.stack(found, axis=1).ravel().view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(owner + i)), pa.array(number), pa.array(n[long_lines]),
-                 pa.array(key.view(np.int64)), keys,
-                 pa.array([part[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(
-                     lines[long_lines], lines[long_lines + 1], strict=True)], pa.string())],
-                names=["doc_id", "paragraph", "n_words", "key", "bands", "line"])
+            columns = {"key": pa.array(key.view(np.int64))}
+            if "doc_id" in wanted:
+                number = np.searchsorted(lines, lines[long_lines]) - np.searchsorted(lines, at[owner])
+                columns |= {"doc_id": batch["doc_id"].take(pa.array(owner + i)), "paragraph": pa.array(number),
+                            "n_words": pa.array(n[long_lines])}
+            if "bands" in wanted:
+                columns["bands"] = pa.ListArray.from_arrays(
+                    np.arange(len(first) + 1, dtype=np.int32) * bands, _band_keys(shingles, first, salts).view(np.int64))
+            if "line" in wanted:
+                columns["line"] = pa.array([part[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(
+                    lines[long_lines], lines[long_lines + 1], strict=True)], pa.string())
+            yield pa.RecordBatch.from_pydict({name: columns[name] for name in wanted})
 
 
 def _shingle_sets(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -168,14 +178,16 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     """Paragraphs of ``docs`` (doc_id, text) that have near copies: document,
     line number (from 0), words, cluster, its size, and whether the paragraph
     goes (all do but the first)."""
-    columns = "doc_id long, paragraph long, n_words long, key long, bands array<long>, line string"
-    every = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_paragraphs, columns)
-    places = cut_lineage(every.select("doc_id", "paragraph", "n_words", "key"))
-    distinct = every.groupBy("key").agg(F.first("bands").alias("bands"))
+    def every(columns: str) -> DataFrame:
+        wanted = tuple(c.split()[0] for c in columns.split(","))
+        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_paragraphs, wanted=wanted), columns)
+
+    places = cut_lineage(every("doc_id long, paragraph long, n_words long, key long"))
+    distinct = every("key long, bands array<long>").groupBy("key").agg(F.first("bands").alias("bands"))
     keyed = cut_lineage(distinct.select("key", F.explode("bands").alias("band")))
     shared = keyed.join(keyed.groupBy("band").count().where("count > 1").select("band"), "band")
     shared = cut_lineage(shared)
-    lines = cut_lineage(every.select("key", "line").join(shared.select("key").distinct(), "key", "left_semi")
+    lines = cut_lineage(every("key long, line string").join(shared.select("key").distinct(), "key", "left_semi")
                         .groupBy("key").agg(F.first("line").alias("line")))
 
     def similar(pairs: DataFrame) -> DataFrame:

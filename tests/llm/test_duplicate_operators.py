@@ -148,7 +148,7 @@ def test_no_similar_pair_of_a_bucket_stays_apart(spark, monkeypatch, block):
         for at in rng.integers(0, 60, 1 + k % 2):
             line[at] = f"other{k}"
         lines.append(" ".join(line))
-    keyed = next(paragraphs._paragraphs(iter([pa.record_batch({"doc_id": range(90), "text": lines})])))
+    keyed = next(paragraphs._paragraphs(iter([pa.record_batch({"doc_id": range(90), "text": lines})]), ("bands",)))
     bands = [set(b) for b in keyed["bands"].to_pylist()]
     pairs = [(i, j) for i in range(90) for j in range(i) if bands[i] & bands[j]]
     scores = paragraphs._similar(*(pa.array([lines[p[k]] for p in pairs]) for k in (0, 1)))[0]
