@@ -105,15 +105,20 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], wanted: tuple[str, ...]) -> I
             yield pa.RecordBatch.from_pydict({name: columns[name] for name in wanted})
 
 
-def _shingle_sets(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each line: keys that also tell lines apart, in
-    order, and the line of each."""
+def _line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and line of every shingle."""
     data, offsets = text_bytes(lines)
     starts, ends, owner = word_spans(data, offsets, _SOLID[data])
     shingles = window_hashes(SubstringHashes(_LOWER[data]).of(starts, ends), SHINGLE_WORDS)
     inside = owner[:len(shingles)] == owner[SHINGLE_WORDS - 1:]
-    owner = owner[:len(shingles)][inside]
-    keys, at = np.unique(mixed(shingles[inside] ^ mixed(owner.astype(np.uint64))), return_index=True)
+    return shingles[inside], owner[:len(shingles)][inside]
+
+
+def _shingle_sets(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each line: keys that also tell lines apart, in
+    order, and the line of each."""
+    shingles, owner = _line_shingles(lines)
+    keys, at = np.unique(mixed(shingles ^ mixed(owner.astype(np.uint64))), return_index=True)
     return keys, owner[at]
 
 
@@ -131,11 +136,8 @@ def _joined(block: pa.Table) -> pa.Table:
     block = block.sort_by("key")
     found = []
     for i, j in whole_texts(text_bytes(block["line"])[1]):
-        data, offsets = text_bytes(block["line"][i:j])
-        starts, ends, owner = word_spans(data, offsets, _SOLID[data])
-        shingles = window_hashes(SubstringHashes(_LOWER[data]).of(starts, ends), SHINGLE_WORDS)
-        inside = owner[:len(shingles)] == owner[SHINGLE_WORDS - 1:]
-        found.append((shingles[inside], owner[:len(shingles)][inside] + i))
+        shingles, owner = _line_shingles(block["line"][i:j])
+        found.append((shingles, owner + i))
     shingles, owner = (np.concatenate(parts) for parts in zip(*found, strict=True))
     _, column = np.unique(shingles, return_inverse=True)
     cells = np.unique(column * len(block) + owner)  # each shingle of a paragraph once
