@@ -13,8 +13,10 @@ chosen string are sorted: about one in fifty.
    Equal runs are repeats at once.  Those that one batch already holds twice
    skip the bucket, so a passage found in every document does not fill it.
 2. Runs that share a bucket but differ as a whole are cut at the edge of a
-   repeated passage.  One of each kind is fetched from its text, and its
-   windows are compared one by one.
+   repeated passage, or have little more than their chosen suffix in common.
+   One of each kind is fetched from its text and refined: first into parts of a
+   few windows, by the bytes these share, then into single windows.  Equal ones
+   are counted over all texts, so a crowded bucket is spread over the tasks.
 3. The repeated windows of a text meet the text, which loses their bytes.
 
 Texts are compared as UTF-8 bytes and matches never cross documents; a cut may
@@ -25,6 +27,7 @@ tables without repeats, come back whole.  Repeated rows repeat each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +35,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.columns import struct_column, text_values
-from skein.llm.textbytes import SubstringHashes, mixed, pieces, text_bytes
+from skein.llm.textbytes import SubstringHashes, mixed, pieces, text_bytes, whole_texts
 from skein.session import cut_lineage
 from skein.sources.tables import table_path
 
 MATCH_BYTES = 200
 SEED_BYTES = 100
 _WINDOWS = MATCH_BYTES - SEED_BYTES + 1
+#: Windows of an open run that are looked up together, turn by turn; the last turn looks up each one.
+PART_WINDOWS = (16, 1)
 #: A run is one number: where it starts in its text, how many windows it has, and two flags.
 _REPEATED, _COMPARE = 1, 2
 _REF, _RUNS = "_skein_text_ref", "_skein_runs"
@@ -124,10 +129,7 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             i = first[-1]
             give[i] = False
             held, others_before = np.array([[bucket[i]], [whole[i]], [ref[i]], [run[i] & ~_COMPARE]]), bool(differs[-1])
-        compare = run & _COMPARE > 0
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ref[give]), pa.array(run[give]), pa.array(np.where(compare, bucket, 0)[give])],
-            names=["ref", "run", "bucket"])
+        return pa.RecordBatch.from_arrays([pa.array(ref[give]), pa.array(run[give])], names=["ref", "run"])
 
     for batch in batches:
         if batch.num_rows:
@@ -137,50 +139,44 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield judged(held, last=True)
 
 
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shares(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Each text's open runs in parts of up to ``width`` windows, with a hash of
+    the bytes that all windows of a part have in common.  Parts are counted from
+    the chosen suffix, so equal windows lie in parts with equal hashes."""
     for batch in batches:
-        out = []
-        for ref, text, runs in zip(batch["ref"].to_pylist(), text_values(batch["text"]), batch["runs"].to_pylist(),
-                                   strict=True):
-            for r in runs:
-                start = r["run"] >> 16
-                out.append((r["bucket"], ref, r["run"], text[start:start + (r["run"] >> 2 & 0x3FFF) - 1 + MATCH_BYTES]))
-        columns = list(zip(*out, strict=True)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-            columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-            names=["bucket", "ref", "run", "passage"])
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Over passages sorted by bucket: the repeated windows of those not yet
-    known to be repeated as a whole."""
-    rest = None
-
-    def windows(table: pa.Table) -> pa.RecordBatch:
-        data, offsets = text_bytes(table["passage"])
-        run = table["run"].to_numpy()
-        n = run >> 2 & 0x3FFF
-        owner = np.repeat(np.arange(len(run)), n)
-        step = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
-        _, inverse, counts = np.unique(SubstringHashes(data).every(MATCH_BYTES)[offsets[owner] + step],
-                                       return_inverse=True, return_counts=True)
-        hit = (counts[inverse] > 1) & (run[owner] & _REPEATED == 0)
-        owner, step = owner[hit], step[hit]
-        first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (step[1:] != step[:-1] + 1))[:len(owner)])
-        found = _run((run[owner[first]] >> 16) + step[first], np.diff(np.append(first, len(owner))))
-        return pa.RecordBatch.from_arrays([pa.array(table["ref"].to_numpy()[owner[first]]), pa.array(found)],
-                                          names=["ref", "run"])
-
-    for batch in batches:
-        if batch.num_rows:
-            table = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
-            bucket = table["bucket"].to_numpy()
-            whole = int(np.searchsorted(bucket, bucket[-1]))
-            if whole:
-                yield windows(table.slice(0, whole))
-            rest = table.slice(whole)
-    if rest is not None:
-        yield windows(rest)
+        passages, refs, runs = [], [], []
+        for ref, text, found in zip(batch["ref"].to_pylist(), text_values(batch["text"]), batch["runs"].to_pylist(),
+                                    strict=True):
+            passages += [text[r >> 16:(r >> 16) + (r >> 2 & 0x3FFF) - 1 + MATCH_BYTES] for r in found]
+            refs += [ref] * len(found)
+            runs += found
+        data, offsets = text_bytes(pa.array(passages, pa.large_binary()))
+        refs, runs = np.array(refs, np.int64), np.array(runs, np.int64)
+        for i, j in whole_texts(offsets):
+            hashes, at, run = SubstringHashes(data[offsets[i]:offsets[j]]), offsets[i:j] - offsets[i], runs[i:j]
+            seeds = hashes.every(SEED_BYTES) >> np.uint64(32)
+            chosen = seeds[at[:, None] + np.arange(_WINDOWS)].argmin(axis=1)
+            n = run >> 2 & 0x3FFF
+            owner = np.repeat(np.arange(j - i), n)
+            step = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+            part = (chosen[owner] - step) // width
+            first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])))
+            windows, owner, step, part = np.diff(np.append(first, len(owner))), owner[first], step[first], part[first]
+            begin = at[owner] + chosen[owner] - part * width
+            key = hashes.of(begin, begin + MATCH_BYTES - width + 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), pa.array(refs[i:j][owner]),
+                 pa.array(_run((run[owner] >> 16) + step, windows, run[owner] & _REPEATED))], names=["key", "ref", "run"])
+
+
+def _refined(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+    """The parts of ``runs`` (ref, run) whose common bytes are found twice."""
+    by_text = runs.groupBy("ref").agg(F.collect_list("run").alias("runs"))
+    parts = (texts.join(by_text, F.col(_REF) == F.col("ref")).select("ref", "text", "runs")
+             .mapInArrow(partial(_shares, width=width), "key long, ref long, run long"))
+    # Counted in part before they are dealt out, so what stands in every text fills no task.
+    twice = parts.groupBy("key").count().where("count > 1").select("key")
+    return parts.join(twice, "key", "left_semi").select("ref", "run")
 
 
 def _strip(texts: pa.Array, runs: pa.Array) -> list[list]:
@@ -209,11 +205,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     found = cut_lineage(known.select(F.col(_REF).alias("ref"), "text")
                         .mapInArrow(_suffixes, "bucket long, whole long, ref long, run long")
                         .repartition("bucket").sortWithinPartitions("bucket", "whole")
-                        .mapInArrow(_refine, "ref long, run long, bucket long"))
-    open_runs = (found.where(F.col("run").bitwiseAND(_COMPARE) > 0).groupBy("ref")
-                 .agg(F.collect_list(F.struct("run", "bucket")).alias("runs")))
-    edges = (known.join(open_runs, F.col(_REF) == F.col("ref")).select("ref", "text", "runs").mapInArrow(_fetch, "bucket long, ref long, run long, passage binary")
-             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compare, "ref long, run long"))
+                        .mapInArrow(_refine, "ref long, run long"))
+    edges = found.where(F.col("run").bitwiseAND(_COMPARE) > 0)
+    for width in PART_WINDOWS:
+        edges = _refined(known, edges, width)
+    edges = edges.where(F.col("run").bitwiseAND(_REPEATED) == 0)
     repeated = found.where(F.col("run").bitwiseAND(_REPEATED) > 0).select("ref", "run").union(edges)
     runs = repeated.groupBy(F.col("ref").alias(_REF)).agg(F.collect_list("run").alias(_RUNS))
     return known.join(runs, _REF, "left").select(*columns, struct_column(

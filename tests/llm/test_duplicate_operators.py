@@ -114,6 +114,23 @@ def test_repeated_passages_match_brute_force(spark, rows, parts):
     check_stripped(spark, rows, parts)
 
 
+def test_a_short_notice_in_every_text_is_spread_over_tasks(spark):
+    notice = prose(3, 40)[:150]
+    texts = [f"{prose(3000 + i, 40)} {notice} {prose(6000 + i % 400, 40)}" for i in range(420)]
+    check_stripped(spark, [(i, t, "en", "s", 1) for i, t in enumerate(texts)], 5)
+    docs = pa.record_batch({"text": texts, "ref": range(420)})
+    found = pa.Table.from_batches(suffixes._suffixes(iter([docs]))).sort_by([("bucket", "ascending"), ("whole", "ascending")])
+    assert max(Counter(found["bucket"].to_pylist()).values()) > 200  # most meet in one bucket
+    open_runs = [[] for _ in texts]
+    for r in pa.Table.from_batches(suffixes._refine(iter(found.combine_chunks().to_batches()))).to_pylist():
+        if r["run"] & suffixes._COMPARE:
+            open_runs[r["ref"]].append(r["run"])
+    assert sum(map(bool, open_runs)) > 200
+    for width in suffixes.PART_WINDOWS:
+        dealt = pa.Table.from_batches(suffixes._shares(iter([docs.append_column("runs", pa.array(open_runs))]), width))
+        assert max(Counter(dealt["key"].to_pylist()).values()) <= 2
+
+
 def test_texts_longer_than_a_piece(spark, rows, monkeypatch):
     long_text = prose(7, 1200)
     data = np.frombuffer(long_text.encode() * 2, np.uint8)
