@@ -11,8 +11,10 @@ That settles large groups of near copies in one comparison each.  In buckets
 that still hold several clusters all members are then compared, block by block,
 so every pair that shares a bucket is either joined already or compared itself.
 
-A paragraph is a line of text.  Lines under ``MIN_WORDS`` words are no
-passages and stay, as do null and empty texts.  Paragraphs of repeated rows
+A paragraph is a line of at least ``MIN_WORDS`` words, or a stretch of shorter
+lines between blank or long ones, as in text wrapped at a fixed width.
+Stretches under ``MIN_WORDS`` words are no passages and stay, as do null and
+empty texts.  Paragraphs of repeated rows
 repeat each other; rows without an id come first in their cluster.
 """
 
@@ -45,6 +47,7 @@ SHINGLES_AT_ONCE = 4096
 
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _SOLID = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+_BLANK = np.array([b < 0x80 and chr(b).isspace() for b in range(256)])
 
 
 def bands_needed(similarity: float, rows: int, recall: float) -> int:
@@ -64,10 +67,20 @@ def _band_keys(shingles: np.ndarray, first: np.ndarray, salts: np.ndarray) -> np
     return np.stack(found, axis=1).ravel()
 
 
+def _joined_lines(part: np.ndarray, lines: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where paragraphs begin, as places in ``lines``, the edges of all lines:
+    a line joins the one before unless either is long or blank, or a text ends."""
+    if len(lines) < 2:
+        return np.zeros(0, np.int64)
+    n = np.bincount(word_spans(part, lines, _SOLID[part])[2], minlength=len(lines) - 1)
+    alone = (n >= MIN_WORDS) | ~np.logical_or.reduceat(~_BLANK[part], lines[:-1])
+    return np.flatnonzero(alone | np.append(True, alone[:-1]) | np.isin(lines[:-1], texts))
+
+
 def _paragraphs(batches: Iterator[pa.RecordBatch], wanted: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
-    """Long lines of each text, with the columns ``wanted``: document, number of
-    the line, its words, a hash of them (key), the band keys of its signature,
-    and the line itself."""
+    """Long paragraphs of each text, with the columns ``wanted``: document, number
+    of the first line, the words, a hash of them (key), the band keys of the
+    signature, and the paragraph itself (line)."""
     bands = bands_needed(SIMILARITY, ROWS_PER_BAND, RECALL)
     salts = mixed(np.arange(1, bands * ROWS_PER_BAND + 1, dtype=np.uint64))
     for batch in batches:
@@ -75,7 +88,8 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], wanted: tuple[str, ...]) -> I
         for i, j in whole_texts(offsets):
             part, at = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
             breaks = np.flatnonzero(part == 10) + 1
-            lines = np.unique(np.concatenate([at, breaks]))
+            every_line = np.unique(np.concatenate([at, breaks]))
+            lines = np.append(every_line[_joined_lines(part, every_line, at)], len(part))
             starts, ends, line = word_spans(part, lines, _SOLID[part])
             n = np.bincount(line, minlength=max(1, len(lines) - 1))
             long_lines = np.flatnonzero(n >= MIN_WORDS)
@@ -93,7 +107,7 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], wanted: tuple[str, ...]) -> I
             owner = np.searchsorted(at, lines[long_lines], "right") - 1
             columns = {"key": pa.array(key.view(np.int64))}
             if "doc_id" in wanted:
-                number = np.searchsorted(lines, lines[long_lines]) - np.searchsorted(lines, at[owner])
+                number = np.searchsorted(every_line, lines[long_lines]) - np.searchsorted(every_line, at[owner])
                 columns |= {"doc_id": batch["doc_id"].take(pa.array(owner + i)), "paragraph": pa.array(number),
                             "n_words": pa.array(n[long_lines])}
             if "bands" in wanted:
@@ -178,7 +192,7 @@ def _block_links(apart: DataFrame, lines: DataFrame) -> DataFrame:
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     """Paragraphs of ``docs`` (doc_id, text) that have near copies: document,
-    line number (from 0), words, cluster, its size, and whether the paragraph
+    number of the first line (from 0), words, cluster, its size, and whether the paragraph
     goes (all do but the first)."""
     def every(columns: str) -> DataFrame:
         wanted = tuple(c.split()[0] for c in columns.split(","))

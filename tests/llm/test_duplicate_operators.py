@@ -3,6 +3,7 @@
 All texts are made up for the tests."""
 
 import hashlib
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -155,6 +156,15 @@ def test_repeated_paragraphs(spark, rows, monkeypatch, block):
     assert paragraphs.bands_needed(0.8, 4, 0.99) == 9
 
 
+def test_wrapped_paragraphs_repeat_whatever_their_width(spark):
+    passage = prose(21, 90)
+    texts = [f"Title\n \n{textwrap.fill(passage, 72)}\n\n{textwrap.fill(prose(22, 60), 72)}",
+             f"{prose(23, 30)}\n{textwrap.fill(passage, 60)}\n", f"{prose(24, 5)}\n\n{passage}", "few words\n" * 3, "", None]
+    got = paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.paragraph, r.n_words, r.copies, r.removed) for r in got} == {
+        (0, 2, 90, 3, False), (1, 1, 90, 3, True), (2, 2, 90, 3, True)}
+
+
 @pytest.mark.parametrize("block", [4, 256])
 def test_no_similar_pair_of_a_bucket_stays_apart(spark, monkeypatch, block):
     monkeypatch.setattr(paragraphs, "BLOCK", block)
