@@ -29,6 +29,8 @@ from skein.session import cut_lineage
 from skein.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: A word with the white space after it; the first one also has what stands before it.
+SPACED_WORD = rf"(?:\A[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCK_WORDS = 4096
@@ -170,13 +172,13 @@ def mixture(docs: DataFrame) -> DataFrame:
 
 def mixed_texts(docs: DataFrame) -> DataFrame:
     """The mix itself: one row per piece taken, with its shard and its place in
-    it, ordered by both.  A document taken whole keeps its text as it is; of one
-    cut by a block's edge, the words are joined by spaces."""
+    it, ordered by both.  Texts keep their white space: the pieces of one cut by
+    a block's edge, put end to end, are the text."""
     pieces = mixture(docs).where("taken > 0").select("doc_id", "size", F.explode("pieces").alias("piece"))
     texts = docs.select("doc_id", "source", "lang", "text").where(F.length("text") > 0).dropDuplicates(["doc_id"])
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    words = F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))
     whole = F.col("piece.words") == F.col("size")
-    part = F.array_join(F.slice(words, (F.col("piece.first_word") + 1).cast("int"), F.col("piece.words").cast("int")), " ")
+    part = F.array_join(F.slice(words, (F.col("piece.first_word") + 1).cast("int"), F.col("piece.words").cast("int")), "")
     return (pieces.join(texts, "doc_id")
             .select("piece.shard", "piece.position", "doc_id", "source", "lang", "piece.words",
                     F.when(whole, F.col("text")).otherwise(part).alias("text"))

@@ -171,6 +171,17 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixture(docs.limit(0)).collect() == []
 
 
+def test_cut_texts_keep_their_white_space(spark):
+    texts = {i: "\n\t" + "".join(f"w{i}_{k}" + [" ", "\n", "\n\n    ", "\t"][k % 4] for k in range(6000)) for i in range(3)}
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in texts.items()], "doc_id long, text string, lang string, source string")
+    pieces = {}
+    for r in mixing.mixed_texts(docs).collect():
+        pieces.setdefault(r.doc_id, []).append(r.text)
+    first_word = lambda t: int(t.split(maxsplit=1)[0].split("_")[1])
+    assert {i: "".join(sorted(p, key=first_word)) for i, p in pieces.items()} == texts
+    assert sum(map(len, pieces.values())) > 3
+
+
 def test_blocks_are_split_without_loss(spark):
     quotas = {0: 500, 1: 3, 2: 0, 3: 81}
     got = {r["rank"]: r.bounds for r in mixing.shard_quotas(
