@@ -31,6 +31,7 @@ from skein.sources.tables import table_path
 WORD = r"[^\x20\x09-\x0D]+"
 #: A word with the white space after it; the first one also has what stands before it.
 SPACED_WORD = rf"(?:\A[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"
+COLUMNS = ("doc_id", "source", "lang", "text")
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCK_WORDS = 4096
@@ -146,12 +147,18 @@ def _pieces() -> Column:
         F.sequence(F.floor(begin(r) / BLOCK_WORDS), F.floor((end(r) - 1) / BLOCK_WORDS)), lambda b: piece(r, b))))
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """Tells rows apart without relying on unique ids.  Nulls take part."""
+    return F.xxhash64(*[c for name in docs.columns for c in (F.col(name), F.col(name).isNull())])
+
+
 def mixture(docs: DataFrame) -> DataFrame:
-    """``(doc_id, source, size, source_size, target, taken, pieces)`` per row of
-    ``docs``.  ``pieces`` says which words go to which shard, and where."""
+    """``(row_key, doc_id, source, size, source_size, target, taken, pieces)`` per
+    row of ``docs``.  ``pieces`` says which words go to which shard, and where.
+    Only rows that are equal in all columns share a ``row_key``."""
     sized = cut_lineage(docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64("doc_id", "source", F.lit(11)).alias("shuffle_key")))
+        _row_key(docs).alias("shuffle_key")))
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")))
     sources = cut_lineage(sources.withColumn("target_words", F.round("target").cast("long"))
                           .withColumn("blocks", F.ceil(F.col("target_words") / BLOCK_WORDS)))
@@ -167,19 +174,21 @@ def mixture(docs: DataFrame) -> DataFrame:
              .withColumn("start", F.col("before") + F.col("upto") - F.col("size")))
     return (lined.withColumn("pieces", _pieces())
             .withColumn("taken", F.aggregate("pieces", F.lit(0).cast("long"), lambda s, p: s + p["words"]))
-            .select("doc_id", "source", "size", "source_size", "target", "taken", "pieces"))
+            .select(F.col("shuffle_key").alias("row_key"), "doc_id", "source", "size", "source_size", "target", "taken",
+                    "pieces"))
 
 
 def mixed_texts(docs: DataFrame) -> DataFrame:
     """The mix itself: one row per piece taken, with its shard and its place in
     it, ordered by both.  Texts keep their white space: the pieces of one cut by
     a block's edge, put end to end, are the text."""
-    pieces = mixture(docs).where("taken > 0").select("doc_id", "size", F.explode("pieces").alias("piece"))
-    texts = docs.select("doc_id", "source", "lang", "text").where(F.length("text") > 0).dropDuplicates(["doc_id"])
+    docs = docs.select(*COLUMNS)
+    pieces = mixture(docs).where("taken > 0").select("row_key", "size", F.explode("pieces").alias("piece"))
+    texts = docs.withColumn("row_key", _row_key(docs)).where(F.length("text") > 0).dropDuplicates(["row_key"])
     words = F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))
     whole = F.col("piece.words") == F.col("size")
     part = F.array_join(F.slice(words, (F.col("piece.first_word") + 1).cast("int"), F.col("piece.words").cast("int")), "")
-    return (pieces.join(texts, "doc_id")
+    return (pieces.join(texts, "row_key")
             .select("piece.shard", "piece.position", "doc_id", "source", "lang", "piece.words",
                     F.when(whole, F.col("text")).otherwise(part).alias("text"))
             .repartitionByRange("shard", "position").sortWithinPartitions("shard", "position"))
@@ -187,5 +196,5 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes of every document."""
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select(*COLUMNS)
     return mixture(docs).select("doc_id", "size", "source_size", "target", "taken")

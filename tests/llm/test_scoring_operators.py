@@ -182,6 +182,14 @@ def test_cut_texts_keep_their_white_space(spark):
     assert sum(map(len, pieces.values())) > 3
 
 
+def test_rows_with_missing_or_repeated_ids_give_their_own_texts(spark):
+    rows = [(None, "no id one", "en", "s"), (None, "no id two", "de", "s"), (7, "first of seven", "en", "s"),
+            (7, "second of seven", "en", "s"), (8, "twice", "en", "s"), (8, "twice", "en", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = mixing.mixed_texts(docs).select("doc_id", "text", "lang", "source").collect()
+    assert Counter(map(tuple, got)) == Counter(rows)
+
+
 def test_blocks_are_split_without_loss(spark):
     quotas = {0: 500, 1: 3, 2: 0, 3: 81}
     got = {r["rank"]: r.bounds for r in mixing.shard_quotas(
