@@ -114,6 +114,39 @@ FORMS = [
     (0.7, "", r"", r""),
 ]
 
+#: Names that mean a licence only where the text says so: label, a word, pattern.
+SHORT_NAMES = [
+    *((n, n, n) for n in ("mit", "isc", "zlib", "bsd", "0bsd", "x11", "postgresql", "ruby", "openssl")),
+    ("php-3", "php", r"php(?: 3(?: 0?1)?)?"),
+    ("python-2", "python", r"python 2 0(?: 1)?"),
+    ("python-2", "psf", r"psf(?: 2 0)?"),
+    ("epl-2", "epl", r"epl 2 0"),
+    ("epl-1", "epl", r"epl 1 0"),
+    ("cddl-1", "cddl", r"cddl(?: 1 [01])?"),
+    ("cpl-1", "cpl", r"cpl 1 0"),
+    ("bsl-1", "bsl", r"bsl 1 0"),
+    ("busl-1.1", "busl", r"busl 1 1"),
+    ("sspl-1", "sspl", r"sspl(?: 1 0)?"),
+    ("ofl-1.1", "ofl", r"ofl(?: 1 1)?"),
+    ("artistic-2", "artistic", r"artistic 2 0"),
+    ("artistic-1", "artistic", r"artistic 1 0"),
+    ("elastic-2", "elastic", r"elastic 2 0"),
+    ("ms-pl", "ms", r"ms pl"),
+    ("ms-rl", "ms", r"ms rl"),
+    ("afl-3", "afl", r"afl 3 0"),
+    ("osl-3", "osl", r"osl 3 0"),
+    ("odbl-1", "odbl", r"odbl(?: 1 0)?"),
+    ("odc-by-1", "odc", r"odc by(?: 1 0)?"),
+    ("gfdl", "gfdl", r"gfdl(?: 1 [1-3])?"),
+]
+
+#: Kinds of mention that give a short name its meaning, as in ``FORMS``.
+SHORT_FORMS = [
+    (1.0, "spdx", r"spdx licen[sc]e identifier ", r""),
+    (0.95, "under", r"licen[sc]ed(?: \S+){0,3} under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?", r""),
+    (0.7, "licen", r"", r" licen[sc]ed"),
+]
+
 #: Whole sentences that stand for a licence without naming it.
 SENTENCES = [
     ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
@@ -135,9 +168,10 @@ def signatures() -> list[tuple[int, float, str, tuple[bytes, ...], re.Pattern]]:
     """Every rule as ``(priority, weight, label, keywords, pattern)``, in order."""
     rules = [(0, 1.0, label, (word.encode(),), re.compile(rb"(?<= )" + p.encode() + rb"(?= )"))
              for label, word, p in SENTENCES]
-    for kind, (weight, needs, before, after) in enumerate(FORMS, 1):
-        rules += [(kind, weight, label, (needs.encode(), word.encode()),
-                   re.compile(f"(?<= ){before}{name}{after}(?= )".encode())) for label, word, name in NAMES]
+    for names, forms in ((NAMES, FORMS), (SHORT_NAMES, SHORT_FORMS)):
+        for kind, (weight, needs, before, after) in enumerate(forms, 1):
+            rules += [(kind, weight, label, (needs.encode(), word.encode()),
+                       re.compile(f"(?<= ){before}{name}{after}(?= )".encode())) for label, word, name in names]
     return rules
 
 

@@ -37,6 +37,15 @@ def test_licence_phrases_count_every_place(spark):
     assert got[3].labels == ""
 
 
+@pytest.mark.parametrize(("text", "label"), [
+    ("// SPDX-License-Identifier: MIT", "mit"), ("This tool is licensed under MIT.", "mit"), ("An MIT-licensed tool", "mit"),
+    ("SPDX-License-Identifier: ISC", "isc"), ("SPDX-License-Identifier: Zlib", "zlib"), ("licensed under the PHP 3.01", "php-3"),
+    ("SPDX-License-Identifier: BSD-3-Clause", "bsd-3-clause"), ("SPDX-License-Identifier: MIT-0", "mit-0"),
+    ("SPDX-License-Identifier: EPL-2.0", "epl-2"), ("licensed under the MIT license", "mit"), ("a license, then Ruby and MIT", None)])
+def test_short_licence_names(text, label):
+    assert {d[2] for d in licences.detections(licences.normalised(text.encode()))} == ({label} if label else set())
+
+
 def test_licence_overlaps_leave_the_widest_mention():
     labels = lambda t: {d[2] for d in licences.detections(licences.normalised(t.encode()))}
     assert labels("released under the GNU Lesser General Public License, version 2.1") == {"lgpl-2.1"}
