@@ -83,6 +83,12 @@ def year_of_epoch_seconds(c: Column) -> Column:
     return F.year(F.date_from_unix_date(F.floor(c / F.lit(86400)).cast("int")))
 
 
+def week_of_epoch_seconds(c: Column) -> Column:
+    """The Monday (UTC) of a Unix-seconds column; day 0 was a Thursday."""
+    days = F.floor(c / F.lit(86400))
+    return F.date_from_unix_date((F.floor((days + 3) / F.lit(7)) * 7 - 3).cast("int"))
+
+
 def year_of_yyyymmdd(c: Column) -> Column:
     """Year of an integer ``yyyymmdd`` date."""
     return F.floor(c / F.lit(10000)).cast("int")

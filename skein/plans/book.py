@@ -1,11 +1,11 @@
-"""Word-frequency jobs over the book's lines."""
+"""Word and phrase frequency jobs over the book's lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators.sketches import approx_frequent
-from skein.operators.text import ascii_labels, explode_tokens, word_counts
+from skein.operators.text import ascii_labels, explode_tokens, phrases, word_counts
 from skein.sources.tables import read_table
 
 
@@ -45,6 +45,12 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, support: float = 0
     return approx_frequent(words, "word", support, error)
 
 
+def book_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of successive words, with how much more often than by chance they
+    stand together."""
+    return phrases(lines(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect, RE2 patterns equivalent to the Java ones).
 _TOKENS_SQL = """
 WITH tok AS (SELECT unnest(regexp_split_to_array({text}, '{pattern}')) AS word FROM book_lines)
@@ -59,5 +65,12 @@ WITH c AS ({WORD_COUNT_UNICODE_SQL})
 SELECT word, regexp_replace(word, '[^\\x00-\\x7F]', '', 'g') AS label, n FROM c
 WHERE regexp_replace(word, '[^\\x00-\\x7F]', '', 'g') <> ''
 """
+BOOK_PHRASES_SQL = r"""
+WITH cut AS (SELECT list_filter(regexp_split_to_array(lower(value), '[^\p{L}\p{N}_]+'), lambda w: w <> '') AS w FROM book_lines),
+pairs AS (SELECT w[i] AS word1, w[i + 1] AS word2 FROM (SELECT w, unnest(range(1, len(w))) AS i FROM cut)),
+counted AS (SELECT word1, word2, COUNT(*) AS n FROM pairs GROUP BY ALL)
+SELECT word1, word2, n, n::DOUBLE * SUM(n) OVER () / (SUM(n) OVER (PARTITION BY word1)::DOUBLE * SUM(n) OVER (PARTITION BY word2)) AS lift
+FROM counted
+"""
 # What a lossless text round trip of the book's lines reads back.
 READ_BACK_LINES_SQL = "SELECT value FROM book_lines"

@@ -1,5 +1,5 @@
-"""Jobs over purchase lines: exact per-customer totals and a merged totals
-table."""
+"""Jobs over purchase lines: exact per-customer totals, a merged totals
+table and association rules."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.operators.baskets import association_rules
 from skein.operators.merge import TotalsTable
 from skein.operators.stats import total_by
 from skein.session import new_run_dir
@@ -44,6 +45,13 @@ def merge_purchase_batches(spark: SparkSession, batches: Iterable[tuple[str, Dat
     return table.current()
 
 
+def product_association_rules(spark: SparkSession, data_dir: str, min_customers: int = 10) -> DataFrame:
+    """Rules between products that at least ``min_customers`` customers bought
+    both of, at any time: ``(item_id, then_item_id, n_both, confidence, lift)``."""
+    rules = association_rules(purchases(spark, data_dir, ["cust_id", "item_id"]), "cust_id", "item_id", min_customers)
+    return rules.withColumnsRenamed({"item": "item_id", "then_item": "then_item_id"})
+
+
 # Reference SQL (DuckDB dialect) over views named after the stored tables.
 CUSTOMER_TOTAL_SPENT_SQL = "SELECT cust_id, CAST(SUM(amount) AS DOUBLE) AS total_spent FROM purchases GROUP BY cust_id"
 CUSTOMER_TOTAL_SPENT_SORTED_SQL = """
@@ -57,3 +65,12 @@ ORDER BY total_spent NULLS FIRST, cust_id
 CUSTOMER_TOTALS_TABLE_SQL = """
 SELECT cust_id, CAST(SUM(amount) AS DECIMAL(22,2)) AS total_spent, COUNT(*) AS n_lines FROM purchases GROUP BY cust_id
 """
+PRODUCT_ASSOCIATION_RULES_SQL = """
+WITH held AS (SELECT DISTINCT cust_id, item_id FROM purchases),
+sizes AS (SELECT item_id, COUNT(*) AS n FROM held GROUP BY item_id),
+pairs AS (SELECT a.item_id, b.item_id AS then_item_id, COUNT(*) AS n_both FROM held a JOIN held b USING (cust_id)
+          WHERE a.item_id <> b.item_id GROUP BY ALL HAVING COUNT(*) >= 10)
+SELECT p.item_id, p.then_item_id, n_both, n_both / x.n AS confidence,
+       n_both / x.n / (y.n / (SELECT COUNT(DISTINCT cust_id) FROM purchases)) AS lift
+FROM pairs p JOIN sizes x ON x.item_id = p.item_id JOIN sizes y ON y.item_id = p.then_item_id
+"""

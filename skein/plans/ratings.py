@@ -1,5 +1,5 @@
 """Jobs over ratings and the title dimension: histograms, popularity, name
-lookups, cleaning, approximate counts and learned recommendations."""
+lookups, cleaning, histories, approximate counts and learned recommendations."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import recommend
+from skein.operators.history import validity_periods
 from skein.operators.quality import ingest, year_of_epoch_seconds
 from skein.operators.ranking import lookup_names, smallest_name, top_by_count, with_names
 from skein.operators.sketches import approx_distinct_by, approx_top_k
@@ -74,6 +75,16 @@ def ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return res.accepted(spark, ["user_id", "item_id", "rating", "rated_at"])
 
 
+def rating_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every user's history with every title as periods of unchanged
+    stars, and read it back.  Null stars and stars outside 1 to 5 don't count."""
+    out = out_dir or new_run_dir(spark, "rating_history")
+    valid = ratings(spark, data_dir).where(F.col("rating").between(1, 5))
+    periods = validity_periods(valid, ["user_id", "item_id"], "rating", "rated_at")
+    periods.write.mode("overwrite").parquet(out)
+    return spark.read.schema(periods.schema).parquet(out)
+
+
 def approx_top_items(spark: SparkSession, data_dir: str, k: int = 10, error: float = 0.001) -> DataFrame:
     """The ``k`` most-rated titles from a bounded-memory summary; counts are
     within ``error`` x rows of the truth."""
@@ -113,6 +124,14 @@ LEFT JOIN movie_titles m ON m.item_id = r.i GROUP BY r.i
 """
 TITLE_DIMENSION_SQL = "SELECT item_id, MIN(title) AS title FROM movie_titles GROUP BY item_id"
 INGEST_RATINGS_SQL = "SELECT DISTINCT user_id, item_id, rating, rated_at FROM ratings WHERE rating BETWEEN 1 AND 5"
+RATING_HISTORY_SQL = """
+WITH moments AS (SELECT user_id, item_id, rated_at, MAX(rating) AS rating FROM ratings
+                 WHERE rating BETWEEN 1 AND 5 GROUP BY ALL),
+marked AS (SELECT *, LAG(rating) OVER (PARTITION BY user_id, item_id ORDER BY rated_at) AS before FROM moments),
+starts AS (SELECT * FROM marked WHERE before IS DISTINCT FROM rating)
+SELECT user_id, item_id, rating, rated_at AS valid_from,
+       LEAD(rated_at) OVER (PARTITION BY user_id, item_id ORDER BY rated_at) AS valid_to FROM starts
+"""
 # What a lossless text round trip of ratings and of the title fields reads back.
 READ_BACK_RATINGS_SQL = "SELECT user_id, item_id, rating, rated_at FROM ratings"
 READ_BACK_TITLES_SQL = "SELECT item_id, title FROM movie_titles"

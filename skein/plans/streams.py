@@ -41,3 +41,16 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming.stream_customer_totals(spark, table_path(data_dir, "purchases"), *_dirs(spark, "stream_totals"))
+
+
+def streaming_weekly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming.stream_weekly_chart(spark, table_path(data_dir, "ratings"), *_dirs(spark, "stream_weekly_chart"))
+
+
+# Reference SQL (DuckDB dialect) over views named after the stored tables.
+WEEKLY_CHART_SQL = """
+WITH weeks AS (SELECT date_trunc('week', make_timestamp(rated_at * 1000000))::DATE AS week_start, item_id, COUNT(*) AS n
+               FROM ratings GROUP BY ALL)
+SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start ORDER BY n DESC, item_id) AS INTEGER) AS rank, item_id, n
+FROM weeks QUALIFY rank <= 10
+"""

@@ -15,7 +15,9 @@ from skein.streaming.jobs import (
     stream_ratings_ingest,
     stream_station_min,
     stream_top_items,
+    stream_weekly_chart,
     stream_word_count,
+    weekly_chart,
 )
 from skein.streaming.tables import KeyedChangeLog
 
@@ -26,5 +28,7 @@ __all__ = [
     "stream_ratings_ingest",
     "stream_station_min",
     "stream_top_items",
+    "stream_weekly_chart",
     "stream_word_count",
+    "weekly_chart",
 ]

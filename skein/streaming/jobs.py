@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skein.functions.text import tokens
-from skein.operators.quality import reject_reason, year_of_epoch_seconds
+from skein.operators.quality import reject_reason, week_of_epoch_seconds, year_of_epoch_seconds
 from skein.sources.tables import SCHEMAS
 from skein.streaming.tables import KeyedChangeLog
 
@@ -67,6 +67,30 @@ def stream_top_items(spark: SparkSession, source: str, out_dir: str, checkpoint_
     return table if not once else table.current().orderBy(F.col("n").desc(), F.col("item_id").asc()).limit(k)
 
 
+def stream_weekly_chart(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str, k: int = 10,
+                        once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame | KeyedChangeLog:
+    """The ``k`` titles with most ratings of every week, from per-week counts
+    kept current.  Weeks start on Monday, 00:00 UTC.  No watermark is set: a
+    rating counts in the week it was given, however late it arrives, and so
+    corrects that week's chart (state is one count per week and title rated in
+    it).  With ``once=False`` pass the table's ``current()`` to
+    :func:`weekly_chart`."""
+    rated = stream_source(spark, source, "ratings", max_files_per_trigger)
+    agg = rated.groupBy(week_of_epoch_seconds(F.col("rated_at")).alias("week_start"), "item_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    table = _keyed(spark, agg, out_dir, checkpoint_dir, ["week_start", "item_id"], once, "weekly_counts")
+    return weekly_chart(table.current(), k) if once else table
+
+
+def weekly_chart(counts: DataFrame, k: int = 10) -> DataFrame:
+    """``(week_start, rank, item_id, n)``: the ``k`` most frequent titles of each
+    week, ties by smaller id.  Tasks cut their part of a week to ``k`` rows
+    before the shuffle."""
+    order = Window.partitionBy("week_start").orderBy(F.col("n").desc(), "item_id")
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "week_start", "rank", "item_id", "n")
+
+
 def stream_station_min(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                        once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame | KeyedChangeLog:
     """Lowest exact-``TMIN`` reading per station.  No watermark is set: a row

@@ -5,9 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from skein import streaming
-from skein.plans import purchases, ratings
+from skein.plans import purchases, ratings, streams
 
-from .helpers import rows
+from .helpers import duck, rows
 
 
 def test_histogram_restart(spark, sf001, tmp_path):
@@ -56,3 +56,19 @@ def test_ratings_ingest_restart_no_duplicates(spark, sf001, tmp_path):
     got = streaming.stream_ratings_ingest(spark, os.path.join(land, "*"), out, ck)
     want = ratings.ingest_ratings(spark, sf001).collect()
     assert rows(got.collect()) == rows(want)
+
+
+def test_weekly_chart_is_corrected_by_late_ratings(spark, sf001, tmp_path):
+    src = ratings.ratings(spark, sf001)
+    land, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    os.makedirs(land)
+    late = F.pmod(F.xxhash64("user_id", "rated_at"), F.lit(3)) == 0
+    chart = lambda: streaming.stream_weekly_chart(spark, os.path.join(land, "d*"), out, ck, max_files_per_trigger=1)
+    src.where(~late).coalesce(1).write.parquet(os.path.join(land, "d1"))
+    first = rows(chart().collect())
+    # a third of every week arrives after the job has been stopped, in two deliveries
+    for i in (0, 1):
+        src.where(late & (F.col("user_id") % 2 == i)).coalesce(1).write.parquet(os.path.join(land, f"d{2 + i}"))
+    final = rows(chart().collect())
+    assert final == rows(duck(sf001).sql(streams.WEEKLY_CHART_SQL).fetchall())
+    assert first != final and {r[0] for r in first} == {r[0] for r in final}
