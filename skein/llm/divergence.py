@@ -30,13 +30,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skein.llm.columns import small_side
 from skein.llm.textbytes import SubstringHashes, mixed, text_bytes, whole_texts, word_spans
 from skein.session import cut_lineage
 from skein.sources.tables import table_path
 
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
-BLOCK_TERMS = 1 << 15
+#: Bytes of text whose terms are summed before they leave a task.
+COUNTED_BYTES = 8 << 20
+BLOCK_TERMS = 1 << 13
 TILE_SOURCES = 16
 #: Shares are whole numbers of this fraction.
 UNIT = 1_000_000_000
@@ -61,33 +64,42 @@ def _summed(key: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term per group, summed over a batch."""
+    """Per language and term of up to ``COUNTED_BYTES`` of text: the documents
+    that hold it, and its occurrences in each source."""
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
         lang, source = (batch[c].dictionary_encode() for c in ("lang", "source"))
-        group = lang.indices.to_numpy() * np.int64(len(source.dictionary)) + source.indices.to_numpy()
-        found = []
+        of_lang, of_source = (c.indices.to_numpy().astype(np.uint64) for c in (lang, source))
+        found, since = [], 0
         for i, j in whole_texts(offsets):
             part = _LOWER[data[offsets[i]:offsets[j]]]
             starts, ends, owner = word_spans(part, offsets[i:j + 1] - offsets[i], _LETTER[part])
-            if not len(starts):
-                continue
-            term = SubstringHashes(part).of(starts, ends)
-            at, n = _summed(mixed(term ^ mixed(owner.astype(np.uint64))), np.ones(len(term), np.int64))
-            key = mixed(term[at] ^ mixed(group[owner[at] + i].astype(np.uint64)))
-            first, n, docs = _summed(key, n, np.ones(len(at), np.int64))
-            at = at[first]
-            found.append((key[first], owner[at] + i, n, docs, _substrings(part, starts[at], ends[at])))
-        if not found:
-            continue
-        *numbers, terms = zip(*found, strict=True)
-        key, owner, n, docs = (np.concatenate(c) for c in numbers)
-        first, n, docs = _summed(key, n, docs)
-        owner = pa.array(owner[first])
-        yield pa.RecordBatch.from_arrays(
-            [batch["lang"].take(owner), batch["source"].take(owner),
-             pa.chunked_array(terms).take(pa.array(first)).combine_chunks().cast(pa.string()), pa.array(n), pa.array(docs)],
-            names=["lang", "source", "term", "n", "docs"])
+            if len(starts):
+                term = SubstringHashes(part).of(starts, ends)
+                at, n = _summed(mixed(term ^ mixed(owner.astype(np.uint64))), np.ones(len(term), np.int64))
+                key, doc = mixed(term[at] ^ mixed(of_lang[owner[at] + i])), owner[at] + i
+                first, n, docs = _summed(mixed(key ^ mixed(of_source[doc])), n, np.ones(len(at), np.int64))
+                at = at[first]
+                found.append((key[first], doc[first], n, docs, _substrings(part, starts[at], ends[at])))
+            if found and (j == len(batch) or offsets[j] - since >= COUNTED_BYTES):
+                yield _by_term(batch, of_source, found)
+                found, since = [], offsets[j]
+
+
+def _by_term(batch: pa.RecordBatch, of_source: np.ndarray, found: list[tuple]) -> pa.RecordBatch:
+    *numbers, terms = zip(*found, strict=True)
+    key, doc, n, docs = (np.concatenate(c) for c in numbers)
+    first, n, docs = _summed(mixed(key ^ mixed(of_source[doc])), n, docs)
+    order = np.argsort(key[first], kind="stable")  # the sources of a term side by side
+    first, n, docs = first[order], n[order], docs[order]
+    begin = np.flatnonzero(np.append(True, key[first][1:] != key[first][:-1]))
+    lists = pa.array(np.append(begin, len(first)).astype(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [batch["lang"].take(pa.array(doc[first[begin]])),
+         pa.chunked_array(terms).take(pa.array(first[begin])).combine_chunks().cast(pa.string()),
+         pa.array(np.add.reduceat(docs, begin)),
+         pa.ListArray.from_arrays(lists, batch["source"].take(pa.array(doc[first]))),
+         pa.ListArray.from_arrays(lists, pa.array(n))], names=["lang", "term", "docs", "source", "n"])
 
 
 def _share(n: str, total: str, terms: str) -> Column:
@@ -99,27 +111,35 @@ def _distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // (p + q)
 
 
-def _priced(terms_a: pa.Array, none_a: pa.Array, terms_b: pa.Array, none_b: pa.Array, n_terms: pa.Array) -> pa.Array:
-    """Distance of two groups over a block of ``n_terms`` terms."""
-    def arrays(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        inner, ends = column.flatten(), np.cumsum([0, *column.value_lengths().to_numpy()])
-        ids, shares = inner.field("id").to_numpy(), inner.field("p").to_numpy()
-        return ((ids[a:b], shares[a:b]) for a, b in zip(ends, ends[1:], strict=False))
-
-    out = []
-    for one, p0, other, q0, n in zip(arrays(terms_a), none_a.to_pylist(), arrays(terms_b), none_b.to_pylist(),
-                                     n_terms.to_pylist(), strict=True):
-        if len(one[0]) > len(other[0]):
-            one, p0, other, q0 = other, q0, one, p0
-        (ids, p), (long_ids, q) = one, other
-        at = np.searchsorted(long_ids, ids)
-        both = np.append(long_ids, -1)[at] == ids
-        alone = np.ones(len(long_ids), bool)
-        alone[at[both]] = False
-        total = (_distance(p[both], q[at[both]]).sum() + _distance(p[~both], q0).sum() + _distance(p0, q[alone]).sum())
-        neither = n - len(ids) - int(alone.sum())
-        out.append(int(total) + neither * _distance(p0, q0))
-    return pa.array(out, pa.int64())
+def _price(one: tuple, other: tuple, n_terms: int) -> int:
+    """Distance of two groups over a block of ``n_terms`` terms.  A group is its
+    term ids in order, their shares, and the share of a term that it lacks."""
+    (ids, p, p0), (long_ids, q, q0) = sorted((one, other), key=lambda group: len(group[0]))
+    at = np.searchsorted(long_ids, ids)
+    both = np.append(long_ids, -1)[at] == ids
+    alone = np.ones(len(long_ids), bool)
+    alone[at[both]] = False
+    neither = n_terms - len(ids) - int(alone.sum())
+    return (int(_distance(p[both], q[at[both]]).sum()) + int(_distance(p[~both], q0).sum())
+            + int(_distance(p0, q[alone]).sum()) + neither * _distance(p0, q0))
+
+
+def _priced(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Distances between the groups of two tiles, each unordered pair once."""
+    def groups(tile: pa.Table) -> list[tuple[str, tuple]]:
+        held = tile["held"].combine_chunks()
+        ids, shares = (held.flatten().field(f).to_numpy() for f in ("id", "p"))
+        ends = np.cumsum([0, *held.value_lengths().to_numpy()])
+        return [(source, (ids[a:b], shares[a:b], none)) for source, none, a, b in zip(
+            tile["source"].to_pylist(), tile["none"].to_pylist(), ends, ends[1:], strict=False)]
+
+    others = groups(right) if len(right) else []
+    pairs = [(a, b, _price(one, other, left["n_terms"][0].as_py()))
+             for a, one in (groups(left) if len(left) else []) for b, other in others if a.encode() < b.encode()]
+    a, b, value = zip(*pairs, strict=True) if pairs else ((), (), ())
+    lang = (left if len(left) else right)["lang"][0].as_py()
+    return pa.table({"lang": pa.array([lang] * len(a), pa.string()), "a": pa.array(a, pa.string()),
+                     "b": pa.array(b, pa.string()), "value": pa.array(value, pa.int64())})
 
 
 def _ranked(items: DataFrame, part: str, limit: int | None = None) -> DataFrame:
@@ -136,20 +156,25 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     language does, by distance.  Only terms in ``MIN_DOCUMENTS`` documents of the
     language count.  Ranks run from the largest value, ties by item."""
     known = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = cut_lineage(known.mapInArrow(_counted, "lang string, source string, term string, n long, docs long")
-                         .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    common = cut_lineage(counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-                         .where(F.col("docs") >= MIN_DOCUMENTS).select("lang", "term", "lang_n"))
+    # Rare terms, most of all there are, end here: one shuffle counts documents and brings the sources of a term together.
+    per_term = Window.partitionBy("lang", "term")
+    counts = cut_lineage(
+        known.mapInArrow(_counted, "lang string, term string, docs long, source array<string>, n array<long>")
+        .withColumn("docs", F.sum("docs").over(per_term)).where(F.col("docs") >= MIN_DOCUMENTS)
+        .select("lang", "term", F.inline(F.arrays_zip("source", "n")))
+        .groupBy("lang", "term", "source").agg(F.sum("n").alias("n")))
+    common = cut_lineage(counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n")))
     languages = (known.select("lang", "source").distinct().groupBy("lang").agg(F.count("*").alias("sources"))
                  .join(common.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total")), "lang", "left")
                  .na.fill(0, ["terms", "lang_total"])
                  .withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("terms") / BLOCK_TERMS)).cast("int"))
                  .withColumn("tiles", F.ceil(F.col("sources") / TILE_SOURCES).cast("int")))
-    languages = cut_lineage(languages)
+    # A row per language: joined without dealing the terms out by language.
+    languages = small_side(cut_lineage(languages))
     numbered = (common.join(languages.select("lang", "terms", "lang_total", "blocks"), "lang")
                 .withColumn("block", F.pmod(F.xxhash64("term"), "blocks").cast("int"))
                 .withColumn("id", F.row_number().over(Window.partitionBy("lang", "block").orderBy("term"))))
-    used = cut_lineage(counts.select("lang", "source", "term", "n").join(numbered, ["lang", "term"]))
+    used = cut_lineage(counts.join(numbered, ["lang", "term"]))
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = cut_lineage(known.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").na.fill(0, ["total"]))
     shares = used.join(groups, ["lang", "source"]).withColumn("p", _share("n", "total", "terms"))
@@ -168,13 +193,10 @@ def source_divergence(docs: DataFrame) -> DataFrame:
                      F.pmod(F.xxhash64("source"), "tiles").cast("int").alias("tile")))
     dealt = cut_lineage(dealt)
     every_tile = F.explode(F.expr("sequence(0, tiles - 1)"))
-    one = dealt.select("lang", "block", "n_terms", F.col("tile").alias("i"), every_tile.alias("j"),
-                       F.col("source").alias("a"), F.col("held").alias("held_a"), F.col("none").alias("none_a"))
-    other = dealt.select("lang", "block", F.col("tile").alias("j"), every_tile.alias("i"),
-                         F.col("source").alias("b"), F.col("held").alias("held_b"), F.col("none").alias("none_b"))
-    price = F.arrow_udf(_priced, "long")
-    pairs = (one.join(other, ["lang", "block", "i", "j"]).where("a < b")
-             .select("lang", "a", "b", price("held_a", "none_a", "held_b", "none_b", "n_terms").alias("value"))
+    held = ["lang", "block", "source", "n_terms", "none", "held"]
+    tasks = [dealt.select(*held, F.col("tile").alias(mine), every_tile.alias(theirs)).groupBy("lang", "block", "i", "j")
+             for mine, theirs in (("i", "j"), ("j", "i"))]
+    pairs = (tasks[0].cogroup(tasks[1]).applyInArrow(_priced, "lang string, a string, b string, value long")
              .groupBy("lang", "a", "b").agg(F.sum("value").alias("value")))
     both_ways = pairs.select("lang", "value", F.inline(F.array(
         F.struct(F.col("a").alias("source"), F.col("b").alias("item")),

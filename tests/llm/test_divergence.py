@@ -53,7 +53,7 @@ def made_up(seed, n=400):
 def test_distances_match_plain_python(spark, monkeypatch, block, tile):
     monkeypatch.setattr(divergence, "BLOCK_TERMS", block)
     monkeypatch.setattr(divergence, "TILE_SOURCES", tile)
-    rows = made_up(3)
+    rows = made_up(3) + [("an aan " * 3000, "en", "long")]
     docs = spark.createDataFrame([(*r, "clash", 1) for r in rows], "text string, lang string, source string, term string, n int")
     got = [tuple(r) for r in divergence.source_divergence(docs.repartition(3)).collect()]
     assert len(got) == len(set(got)) and set(got) == plain(rows)
