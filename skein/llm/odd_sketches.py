@@ -3,19 +3,20 @@
 Documents are linked when the sets of their four-word shingles have a Jaccard
 similarity of ``SIMILARITY`` or more, and linked documents form components.
 
-A set's ``BANDS * ROWS_PER_BAND`` MinHash samples serve twice.  In bands they
-are keys: two sets that are similar enough share one but for about one pair in
-twenty million.  Folded into an odd sketch, where each sample flips one bit, they
-tell how similar two sets are: equal samples cancel out, so the bits in which
-two sketches differ count the samples that do.  Pairs whose sketches differ by
-more than similar sets ever do are dropped before any text is looked at; the
-rest are confirmed on their full sets.
-
-Equal sets are one from the start.  Every set then meets the smallest one of
-each of its bands, which settles large groups of near copies with a comparison
-or two each.  Only bands that still hold several components go on.  Their
-members are dealt into blocks, components apart, and blocks are compared with
-each other unless both belong to one component.
+MinHash finds the pairs in two ways.  ``BANDS`` keys of ``ROWS_PER_BAND`` samples
+each bring similar sets together; all but one pair in twenty million share a key.
+For the comparison a set is cut into ``BINS`` by hash, and the least hash of each
+bin is a sample.  An odd sketch folds the samples into a bitmap in which each one
+flips a bit: equal samples cancel out, so the bits in which two sketches differ
+count the samples that do.  Pairs that differ by more than similar sets ever do
+are dropped before any text is looked at; the rest are confirmed on full sets.
+
+Equal sets are one from the start.  Every set then meets the one of its band that
+has most company over all its bands.  Such a set lies in the middle of a group of
+near copies, so large groups are settled with a comparison or two for each
+member.  Only bands that still hold several components go on.  Their members are
+dealt into blocks, components apart, and blocks are compared with each other
+unless both belong to one component.
 
 Words are runs of anything but ASCII white space, A to Z in lower case.  A text
 with fewer than four words is one shingle; one without words has none and is
@@ -26,14 +27,14 @@ no other row in it has one.  Other columns are ignored.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.llm.blocks import open_blocks
 from skein.llm.columns import struct_column
 from skein.llm.components import components
 from skein.llm.textbytes import SubstringHashes, mixed, text_bytes, whole_texts, window_hashes, word_spans
@@ -45,10 +46,11 @@ SHINGLE_WORDS = 4
 SIMILARITY = 80
 ROWS_PER_BAND = 4
 BANDS = 32
-#: Longs in a sketch, and the bits in which the sketches of similar sets may differ: at a
-#: similarity of 0.8 they differ in 46 on average, and in more than this once in a million pairs.
-SKETCH_LONGS = 8
-MAX_DIFFERENCE = 92
+#: Samples and bits of an odd sketch.
+BINS = 2048
+SKETCH_BITS = 2048
+#: Standard deviations by which the equal samples of similar sets may stay behind.
+DEVIATIONS = 5
 #: Sets of a band in one block, and pairs that one copy of a text is compared in.
 BLOCK = 256
 
@@ -80,11 +82,24 @@ def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return shingles[new], owner[new]
 
 
+def _odd_sketches(shingles: np.ndarray, owner: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Samples and odd sketch of each set; shingles are in order, so a bin's
+    least one comes first."""
+    of_set = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(owner))))
+    bins = of_set * BINS + (shingles // np.uint64((1 << 64) // BINS)).astype(np.int64)
+    least = np.flatnonzero(np.append(True, bins[1:] != bins[:-1]))
+    bit = (mixed(shingles[least]) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    flips = np.bincount(of_set[least] * SKETCH_BITS + bit, minlength=len(first) * SKETCH_BITS) & 1
+    return (np.bincount(of_set[least], minlength=len(first)),
+            np.packbits(flips.astype(np.uint8).reshape(len(first), -1), axis=1).view(np.int64))
+
+
 def _summaries(texts: pa.Array) -> list:
-    """Size, a hash, the band keys and the odd sketch of each text's set."""
+    """Size, a hash, the number of samples, the band keys and the odd sketch of
+    each text's set."""
     data, offsets = text_bytes(texts)
-    sizes, keys = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-    bands, sketches = (np.zeros((len(texts), n), np.int64) for n in (BANDS, SKETCH_LONGS))
+    sizes, keys, samples = (np.zeros(len(texts), np.int64) for _ in range(3))
+    bands, sketches = (np.zeros((len(texts), n), np.int64) for n in (BANDS, SKETCH_BITS // 64))
     for i, j in whole_texts(offsets):
         shingles, owner = _shingles(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
         if not len(shingles):
@@ -93,18 +108,15 @@ def _summaries(texts: pa.Array) -> list:
         at = owner[first] + i
         sizes[at] = np.diff(np.append(first, len(owner)))
         keys[at] = mixed(np.add.reduceat(mixed(shingles), first)).view(np.int64)
-        samples = np.stack([np.minimum.reduceat((shingles ^ salt) * _ODD, first) for salt in _SALTS], axis=1)
+        samples[at], sketches[at] = _odd_sketches(shingles, owner, first)
+        least = np.stack([np.minimum.reduceat((shingles ^ salt) * _ODD, first) for salt in _SALTS], axis=1)
         for b in range(BANDS):
             band = np.full(len(first), b, np.uint64)
             for row in range(b * ROWS_PER_BAND, (b + 1) * ROWS_PER_BAND):
-                band = mixed(band + samples[:, row])
+                band = mixed(band + least[:, row])
             bands[at, b] = band.view(np.int64)
-        bit = (mixed(samples + _SALTS) >> np.uint64(32)) % np.uint64(64 * SKETCH_LONGS)
-        odd = np.zeros((len(first), 64 * SKETCH_LONGS), np.uint8)
-        np.bitwise_xor.at(odd, (np.arange(len(first))[:, None], bit.astype(np.int64)), 1)
-        sketches[at] = np.packbits(odd, axis=1).view(np.int64)
     lists = lambda rows: pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1]).cast(pa.list_(pa.int64()))
-    return [sizes, keys, lists(bands), lists(sketches)]
+    return [sizes, keys, samples, lists(bands), lists(sketches)]
 
 
 def _confirmed(first: pa.Array, second: pa.Array) -> list:
@@ -122,18 +134,76 @@ def _confirmed(first: pa.Array, second: pa.Array) -> list:
     return [out]
 
 
-def _difference(a: str, b: str) -> Column:
-    """Bits in which two sketches differ."""
-    return reduce(add, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_LONGS)])
+class _Sketches(NamedTuple):
+    n: np.ndarray
+    samples: np.ndarray
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.StructArray) -> _Sketches:
+        n, samples, sketch = (column.field(f) for f in ("n", "samples", "sketch"))
+        return cls(n.to_numpy(), samples.to_numpy(), sketch.flatten().to_numpy().reshape(len(column), -1).view(np.uint64))
+
+    def at(self, where: np.ndarray | slice) -> _Sketches:
+        return _Sketches(*(values[where] for values in self))
+
+
+def _samples_of(n: np.ndarray) -> np.ndarray:
+    """Bins that ``n`` shingles fill, on average."""
+    return BINS * (1 - np.exp(-n / BINS))
+
+
+def _likely(a: _Sketches, b: _Sketches) -> np.ndarray:
+    """Whether sketches may belong to similar sets: no more bits differ than chance
+    allows at a similarity just enough."""
+    flips = np.bitwise_count(a.bits ^ b.bits).sum(axis=-1, dtype=np.int64)
+    share, held, union = SIMILARITY / 100, a.samples + b.samples, (a.n + b.n) * 100 / (100 + SIMILARITY)
+    filled = _samples_of(union)
+    differ = held * (1 - 2 * share * filled / (_samples_of(a.n) + _samples_of(b.n)))
+    # Small sets are sampled nearly whole; the bits' own error grows with what differs.
+    spread = np.sqrt(share * (1 - share) * filled * (1 - filled / (union + 1)) + differ * differ / SKETCH_BITS)
+    most = differ + 2 * DEVIATIONS * spread + 4
+    # Samples that fall on the same bit hide each other.
+    return ((100 * np.minimum(a.n, b.n) >= SIMILARITY * np.maximum(a.n, b.n))
+            & (flips <= SKETCH_BITS / 2 * (1 - np.exp(-2 * most / SKETCH_BITS))))
+
+
+def _likely_pairs(first: pa.Array, second: pa.Array) -> list:
+    return [_likely(_Sketches.of(first), _Sketches.of(second)) if len(first) else []]
+
+
+def _compared(rows: pa.Table) -> pa.Table:
+    """Likely pairs of different components within each meeting.  Where two blocks
+    meet, their members are not compared among themselves."""
+    rows = rows.combine_chunks().sort_by("meeting")
+    meeting, block, component, key = (rows[c].to_numpy() for c in ("meeting", "block", "component", "key"))
+    sketches = _Sketches.of(rows["sketch"].combine_chunks())
+    edges = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1], [True]]))
+    found = []
+    for start, end in zip(edges, edges[1:], strict=False):
+        two_blocks = block[start:end].min() != block[start:end].max()
+        for i in range(start, end, 32):
+            one, other = slice(i, min(i + 32, end)), slice(start, end)
+            open_pair = (component[one, None] != component[None, other]) & (key[one, None] < key[None, other])
+            if two_blocks:
+                open_pair &= block[one, None] != block[None, other]
+            a, b = np.nonzero(open_pair)
+            for at in range(0, len(a), 1 << 14):
+                x, y = a[at:at + (1 << 14)] + i, b[at:at + (1 << 14)] + start
+                near = _likely(sketches.at(x), sketches.at(y))
+                found.append((key[x[near]], key[y[near]]))
+    a, b = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
+    return pa.table({"a": a, "b": b})
 
 
 def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (a, b) of sets that are linked.  A set that stands
     in very many pairs is compared in several tasks, each with a copy of its text."""
     likely = cut_lineage(
-        pairs.join(sketches.select(F.col("key").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-        .join(sketches.select(F.col("key").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-        .where(_difference("sketch_a", "sketch_b") <= MAX_DIFFERENCE).select("a", "b"))
+        pairs.join(sketches.select(F.col("key").alias("a"), F.col("sketch").alias("s")), "a")
+        .join(sketches.select(F.col("key").alias("b"), F.col("sketch").alias("t")), "b")
+        .select("a", "b", struct_column("likely boolean", _likely_pairs, "s", "t")["likely"].alias("likely"))
+        .where("likely").select("a", "b"))
     shares = likely.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("shares"))
     first = (shares.join(texts.select(F.col("key").alias("a"), F.col("text").alias("first")), "a")
              .withColumn("share", F.explode(F.expr("sequence(0, shares - 1)"))).drop("shares"))
@@ -146,50 +216,42 @@ def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFra
 def _open_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """Likely pairs between components that meet in a band.  ``members`` are
     (band, key, component)."""
-    several = members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    members = cut_lineage(members.join(several.select("band"), "band", "left_semi"))
-    # A component of more than a block gets blocks of its own; the small ones of a band share some.
-    parts = members.groupBy("band", "component").agg(F.count("*").alias("n")).withColumn("own", F.col("n") > BLOCK)
-    pooled = parts.where("NOT own").groupBy("band").agg(F.ceil(F.sum("n") / BLOCK).alias("pools"))
-    placed = (parts.join(pooled, "band", "left")
-              .withColumn("owner", F.when(F.col("own"), F.col("component")))
-              .withColumn("blocks", F.when(F.col("own"), F.ceil(F.col("n") / BLOCK)).otherwise(F.col("pools"))))
-    number = F.pmod(F.when(F.col("owner").isNull(), F.xxhash64("component")).otherwise(F.xxhash64("key")), "blocks")
-    dealt = cut_lineage(members.join(placed.select("band", "component", "owner", "blocks"), ["band", "component"])
-                        .withColumn("block", F.xxhash64("owner", number)))
-    blocks = dealt.select("band", "block", "owner").distinct()
-    meet = (blocks.toDF("band", "i", "owner_i").join(blocks.toDF("band", "j", "owner_j"), "band")
-            .where("i < j AND NOT coalesce(owner_i = owner_j, false) OR i = j AND owner_i IS NULL").select("band", "i", "j"))
-    held = dealt.join(sketches, "key").select("band", "block", "component", "key", "sketch")
-    one = meet.join(held.select("band", F.col("block").alias("i"), F.col("component").alias("c"), F.col("key").alias("k"),
-                                F.col("sketch").alias("s")), ["band", "i"])
-    other = meet.join(held.select("band", F.col("block").alias("j"), F.col("component").alias("d"),
-                                  F.col("key").alias("l"), F.col("sketch").alias("t")), ["band", "j"])
-    return (one.join(other, ["band", "i", "j"]).where((F.col("c") != F.col("d")) & (_difference("s", "t") <= MAX_DIFFERENCE))
-            .select(F.least("k", "l").alias("a"), F.greatest("k", "l").alias("b")).distinct())
+    dealt, meet = open_blocks(members, BLOCK)
+    # Bands of a single block share tasks of a few thousand rows; meetings of two blocks have one each.
+    tasks = 1 + dealt.count() // (16 * BLOCK)
+    alone = F.col("i") == F.col("j")
+    meet = meet.withColumn("meeting", F.xxhash64("band", "i", "j")).withColumn(
+        "task", F.when(alone, F.pmod("meeting", F.lit(tasks))).otherwise(F.col("meeting")))
+    both = meet.select("band", "meeting", "task", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
+    return (both.join(dealt, ["band", "block"]).join(sketches, "key")
+            .select("task", "meeting", "block", "component", "key", "sketch")
+            .groupBy("task").applyInArrow(_compared, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` per row of ``docs`` (doc_id,
     text): the size of its set, the smallest id that links reach, and whether
     that is its own."""
-    summary = struct_column("n long,key long,bands array<long>,sketch array<long>", _summaries, "text")
+    summary = struct_column("n long,key long,samples long,bands array<long>,sketch array<long>", _summaries, "text")
     known = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("ref"), summary.alias("s")).select(
         "doc_id", "ref", "s.*")
     known = cut_lineage(known)
-    sets = known.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("least_id"), F.min("ref").alias("ref"),
-                                                   F.min_by(F.struct("bands", "sketch"), "ref").alias("s"))
-    sets = cut_lineage(sets.select("key", "least_id", "ref", "s.*"))
+    sets = known.where("n > 0").groupBy("key").agg(
+        F.min("doc_id").alias("least_id"), F.min_by(F.struct("ref", "bands", F.struct("n", "samples", "sketch").alias("sketch")), "ref").alias("s"))
+    sets = cut_lineage(sets.select("key", "least_id", "s.*"))
     keyed = sets.select("key", F.explode("bands").alias("band"))
-    least = keyed.groupBy("band").agg(F.min("key").alias("a"), F.max("key").alias("z")).where("a <> z").select("band", "a")
-    shared = cut_lineage(keyed.join(least, "band"))
-    met = sets.join(shared.select("key").distinct(), "key", "left_semi")
+    company = keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = cut_lineage(keyed.join(company, "band"))
+    known_by = shared.groupBy("key").agg(F.sum("n").alias("n"))
+    middle = (shared.select("band", "key").join(known_by, "key").groupBy("band")
+              .agg(F.max(F.struct("n", "key"))["key"].alias("a")))
+    met = sets.join(known_by.select("key"), "key", "left_semi")
     sketches = cut_lineage(met.select("key", "sketch"))
     wanted = met.select("key", "ref")
     texts = cut_lineage(docs.select(F.xxhash64("text").alias("ref"), "text").join(wanted, "ref")
                         .groupBy("key").agg(F.first("text").alias("text")))
 
-    near = _similar(shared.where("a <> key").select("a", F.col("key").alias("b")).distinct(), sketches, texts)
+    near = _similar(shared.join(middle, "band").where("a <> key").select("a", F.col("key").alias("b")).distinct(), sketches, texts)
     groups = components(near)
     members = shared.join(groups, F.col("key") == F.col("node"), "left").select(
         "band", "key", F.coalesce("component", "key").alias("component"))
@@ -199,7 +261,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     by_set = named.join(names, "component").select("key", "component_id")
     component_id = F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return known.drop("bands", "sketch").join(by_set, "key", "left").select(
+    return known.select("doc_id", "key", "n").join(by_set, "key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), component_id.alias("component_id"),
         F.col("doc_id").eqNullSafe(component_id).alias("kept"))
 

@@ -61,22 +61,22 @@ def test_components_match_brute_force(spark, rows, monkeypatch, block):
     assert sorted((r.doc_id or -1, r.n_shingles, r.component_id or -1, r.kept) for r in got) == plain(rows)
 
 
-def test_similar_sets_share_a_band_and_most_of_their_sketch():
-    rng = np.random.default_rng(1)
-    base = [prose(1000 + i, 200) for i in range(300)]
-    texts = [" ".join(w) for pair in ((b, changed(rng, b, 5)) for b in base) for w in pair]
-    _, _, bands, sketches = odd_sketches._summaries(pa.array(texts))
-    scores, differ = [], []
-    for i in range(0, len(texts), 2):
-        a, b = plain_set(texts[i]), plain_set(texts[i + 1])
+@pytest.mark.parametrize("n,edits", [(40, 1), (200, 5), (3000, 75)])
+def test_similar_sets_share_a_band_and_most_of_their_samples(n, edits):
+    rng = np.random.default_rng(n)
+    words = np.array(prose(0, 5000))
+    base = [words[rng.integers(0, 5000, n)] for _ in range(200)]
+    pairs = [(" ".join(b), " ".join(changed(rng, b, k * edits))) for b in base for k in (1, 4)]
+    scores = []
+    (*_, a_bands, _), (*_, b_bands, _) = found = [odd_sketches._summaries(pa.array(side)) for side in zip(*pairs, strict=True)]
+    for a, b in pairs:
+        a, b = plain_set(a), plain_set(b)
         scores.append(len(a & b) / len(a | b))
-        assert set(bands[i].as_py()) & set(bands[i + 1].as_py())
-        differ.append(sum((x ^ y).bit_count() for x, y in zip(*(
-            [v & (1 << 64) - 1 for v in sketches[k].as_py()] for k in (i, i + 1)), strict=True)))
-    assert 0.78 < np.mean(scores) < 0.86 and max(differ) <= odd_sketches.MAX_DIFFERENCE
-    # The expected difference follows from the share of samples that differ.
-    toggled = 2 * len(odd_sketches._SALTS) * (1 - np.mean(scores))
-    assert np.mean(differ) == pytest.approx(256 * (1 - np.exp(-toggled / 256)), rel=0.05)
+    assert all(set(a) & set(b) for a, b, s in zip(a_bands.to_pylist(), b_bands.to_pylist(), scores, strict=True) if s >= 0.8)
+    sides = (odd_sketches._Sketches(f[0], f[2], np.array(f[4].to_pylist()).view(np.uint64)) for f in found)
+    likely = odd_sketches._likely(*sides)
+    assert all(x for x, s in zip(likely, scores, strict=True) if s >= 0.8) and sum(s >= 0.8 for s in scores) > 50
+    assert not any(x for x, s in zip(likely, scores, strict=True) if s < (0.4 if n < 100 else 0.6))
 
 
 def test_empty_table(spark):
