@@ -1,4 +1,4 @@
-"""Near-duplicate paragraphs across documents, by banded MinHash.
+"""Near-duplicate paragraphs and repeated passages, by banded MinHash.
 
 Equal paragraphs are one from the start.  The others get a MinHash signature
 over their five-word shingles, cut into as many bands as it takes to find
@@ -12,10 +12,16 @@ that still hold several clusters all members are then compared, block by block,
 so every pair that shares a bucket is either joined already or compared itself.
 
 A paragraph is a line of at least ``MIN_WORDS`` words, or a stretch of shorter
-lines between blank or long ones, as in text wrapped at a fixed width.
-Stretches under ``MIN_WORDS`` words are no passages and stay, as do null and
-empty texts.  Paragraphs of repeated rows
-repeat each other; rows without an id come first in their cluster.
+lines between blank or long ones, as in text wrapped at a fixed width.  A passage
+can also repeat inside paragraphs that have nothing else in common.  So the least
+hash among ``ANCHOR_WORDS`` neighbouring places picks stretches of
+``STRETCH_WORDS`` words, wherever lines break.  The choice depends on the words
+there only: a passage of 51 words or more has the same stretches in every text,
+and those that are found more than once are reported like paragraphs.
+
+Shorter lines and stretches are no passages and stay, as do null and empty
+texts.  Paragraphs of repeated rows repeat each other; rows without an id come
+first in their cluster.
 """
 
 from __future__ import annotations
@@ -26,12 +32,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.llm.blocks import open_blocks
 from skein.llm.columns import struct_column
 from skein.llm.components import components
-from skein.llm.textbytes import SubstringHashes, mixed, text_bytes, whole_texts, window_hashes, word_spans
+from skein.llm.textbytes import (SubstringHashes, mixed, sliding_least, text_bytes, whole_texts, window_hashes,
+                                 word_spans)
 from skein.session import cut_lineage
 from skein.sources.tables import table_path
 
@@ -40,6 +48,9 @@ SIMILARITY = 0.8
 MIN_WORDS = 20
 ROWS_PER_BAND = 4
 RECALL = 0.99
+#: A stretch starts at one of so many neighbouring words, and has so many itself: 51 together hold a whole one.
+ANCHOR_WORDS = 24
+STRETCH_WORDS = 28
 #: Paragraphs of a bucket in one block; a task compares two blocks at a time.
 BLOCK = 256
 #: Shingles that a block comparison looks at together.
@@ -119,6 +130,32 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], wanted: tuple[str, ...]) -> I
             yield pa.RecordBatch.from_pydict({name: columns[name] for name in wanted})
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of each text that its own words choose: document, number of the
+    line and of the word they start at, and a hash of their words."""
+    for batch in batches:
+        data, offsets = text_bytes(batch["text"])
+        for i, j in whole_texts(offsets):
+            part, at = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
+            starts, ends, owner = word_spans(part, at, _SOLID[part])
+            reach = ANCHOR_WORDS + STRETCH_WORDS - 1
+            if len(starts) < reach:
+                continue
+            words = SubstringHashes(_LOWER[part]).of(starts, ends)
+            anchors = window_hashes(words, 3)
+            ranked = (anchors & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(anchors), dtype=np.uint64)
+            least = sliding_least(ranked, ANCHOR_WORDS)[:len(words) - reach + 1] & np.uint64(0xFFFFFFFF)
+            first = np.unique(least[owner[:len(least)] == owner[reach - 1:]].astype(np.int64))
+            key = np.zeros(len(first), np.uint64)
+            for k in range(STRETCH_WORDS):
+                key = mixed(key + words[first + k] + np.uint64(k))
+            doc, breaks = owner[first], np.concatenate([[0], np.cumsum(part == 10)])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(doc + i)), pa.array(breaks[starts[first]] - breaks[at[doc]]),
+                 pa.array(first - np.searchsorted(owner, doc)), pa.array(key.view(np.int64))],
+                names=["doc_id", "paragraph", "word", "key"])
+
+
 def _line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash and line of every shingle."""
     data, offsets = text_bytes(lines)
@@ -173,27 +210,33 @@ def _joined(block: pa.Table) -> pa.Table:
 
 
 def _block_links(apart: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links between paragraphs (band, key, cluster) that share a bucket and are
-    similar, for buckets with more than one cluster."""
-    several = apart.groupBy("band").agg(F.min("cluster").alias("x"), F.max("cluster").alias("y")).where("x <> y")
-    # In order of their clusters, so that most blocks of a large cluster hold nothing else and need not meet.
-    order = Window.partitionBy("band").orderBy("cluster", "key")
-    members = cut_lineage(apart.join(several.select("band"), "band", "left_semi").withColumn(
-        "block", F.floor((F.row_number().over(order) - 1) / BLOCK)))
-    blocks = members.groupBy("band", "block").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"))
-    other = blocks.select("band", F.col("block").alias("j"), F.col("low").alias("low_j"), F.col("high").alias("high_j"))
-    alone = blocks.groupBy("band").agg((F.count("*") == 1).alias("alone"))
-    meet = (blocks.withColumnRenamed("block", "i").join(other, "band").join(alone, "band")
-            .where("(i < j OR alone) AND least(low, low_j) <> greatest(high, high_j)")
-            .select("band", "i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block")))
-    return (members.join(meet, ["band", "block"]).join(lines, "key").select("band", "i", "j", "key", "line")
+    """Links between paragraphs (band, key, component) that share a bucket and are
+    similar, for buckets with more than one component."""
+    dealt, meet = open_blocks(apart, BLOCK)
+    both = meet.withColumn("block", F.explode(F.array_distinct(F.array("i", "j"))))
+    return (both.join(dealt, ["band", "block"]).join(lines, "key").select("band", "i", "j", "key", "line")
             .groupBy("band", "i", "j").applyInArrow(_joined, "a long, b long"))
 
 
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches of ``docs`` that stand more than once, whatever surrounds them, in
+    the form of :func:`repeated_paragraphs`."""
+    found = cut_lineage(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        _stretches, "doc_id long, paragraph long, word long, key long"))
+    # Counted before anything is joined, so what stands in every text is one row by then.
+    place = F.struct("doc_id", "paragraph", "word")
+    twice = found.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1")
+    repeated = cut_lineage(found.join(twice, "key"))
+    first = repeated.groupBy("key").agg(F.min(place).alias("first"))
+    return repeated.join(first, "key").select(
+        "doc_id", "paragraph", F.lit(STRETCH_WORDS).cast("long").alias("n_words"), F.col("key").alias("cluster_id"),
+        "copies", (~place.eqNullSafe(F.col("first"))).alias("removed"))
+
+
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """Paragraphs of ``docs`` (doc_id, text) that have near copies: document,
-    number of the first line (from 0), words, cluster, its size, and whether the paragraph
-    goes (all do but the first)."""
+    """Paragraphs of ``docs`` (doc_id, text) that have near copies, without the
+    stretches inside them: document, number of the first line (from 0), words,
+    cluster, its size, and whether the paragraph goes (all do but the first)."""
     def every(columns: str) -> DataFrame:
         wanted = tuple(c.split()[0] for c in columns.split(","))
         return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_paragraphs, wanted=wanted), columns)
@@ -218,7 +261,7 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     near = similar(shared.join(least, "band").groupBy(F.col("key").alias("b")).agg(F.min("a").alias("a")).where("a <> b"))
     groups = components(near)
     apart = cut_lineage(shared.join(groups, shared["key"] == groups["node"], "left").select(
-        "band", "key", F.coalesce("component", "key").alias("cluster")))
+        "band", "key", F.coalesce("component", "key").alias("component")))
     groups = components(near.union(_block_links(apart, lines)))
     clustered = places.join(groups, places["key"] == groups["node"], "left").select(
         "doc_id", "paragraph", "n_words", F.coalesce("component", "key").alias("cluster_id"))
@@ -230,5 +273,7 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def document_paragraph_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every paragraph that has near copies, in any document."""
-    return repeated_paragraphs(spark.read.parquet(table_path(data_dir, "documents")))
+    """Every paragraph that has near copies, and every stretch that is repeated
+    inside paragraphs, in any document."""
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    return repeated_paragraphs(docs).union(repeated_stretches(docs))

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.columns import struct_column, text_values
-from skein.llm.textbytes import SubstringHashes, mixed, pieces, text_bytes, whole_texts
+from skein.llm.textbytes import SubstringHashes, mixed, pieces, sliding_least, text_bytes, whole_texts
 from skein.session import cut_lineage
 from skein.sources.tables import table_path
 
@@ -53,22 +53,13 @@ def _run(start: np.ndarray, windows: np.ndarray, flags: np.ndarray | int = 0) ->
     return (start.astype(np.int64) << 16) | (windows.astype(np.int64) << 2) | flags
 
 
-def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = np.minimum(values[:-step], values[step:])
-        done += step
-    return values
-
-
 def _chosen(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of windows that share their chosen suffix: bucket, hash of the
     whole run, first window and number of windows."""
     hashes = SubstringHashes(data)
     seeds = hashes.every(SEED_BYTES)
     ranked = (seeds & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(seeds), dtype=np.uint64)
-    least = (_sliding_least(ranked, _WINDOWS) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    least = (sliding_least(ranked, _WINDOWS) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     inside = np.zeros(len(data) + 1, np.int64)
     long_enough = ends - starts >= MATCH_BYTES
     inside[starts[long_enough]] += 1

@@ -109,3 +109,13 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         out = mixed(out + words[k:k + n] + _U64(k))
     return out
+
+
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` consecutive values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
