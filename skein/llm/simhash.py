@@ -44,6 +44,7 @@ GOLAY = 0b110001110101
 #: Up to so many fingerprints of one key are compared pair by pair.
 PAIRWISE = 64
 _SHINGLES_AT_ONCE = 1 << 16
+_ROW, _COPIES = "_skein_row", "_skein_copies"
 
 
 def fingerprint_of(text: bytes, words: int = SHINGLE_WORDS) -> int:
@@ -133,14 +134,19 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without near-duplicates: of each component the document with
-    the smallest id stays, once if its row is repeated.  Rows without an id
-    stay too."""
-    groups = cut_lineage(near_duplicates(docs))
-    losers = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(losers, "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    """``docs`` without near-duplicates: of each component one row stays, that
+    with the smallest id, by its text where rows share the id.  A row without an
+    id stays only if no other in its component has one."""
+    # Rows are told apart by id and text, so rows that share only one of them are judged each on its own.
+    row = F.struct(F.col("doc_id").isNull().alias("missing"), F.coalesce(F.col("doc_id"), F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("text"))
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    winners = cut_lineage(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(_ROW)).agg(
+        F.count("*").alias(_COPIES)))
+    known = docs.withColumn(_ROW, row)
+    once = known.join(winners.where(F.col(_COPIES) == 1), _ROW, "left_semi")
+    repeated = known.join(winners.where(F.col(_COPIES) > 1), _ROW, "left_semi").dropDuplicates([_ROW])
+    return once.union(repeated).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,6 +165,34 @@ def test_wrapped_paragraphs_repeat_whatever_their_width(spark):
         (0, 2, 90, 3, False), (1, 1, 90, 3, True), (2, 2, 90, 3, True)}
 
 
+def test_passages_are_found_wherever_they_stand(spark):
+    docs, planted = [], set()
+    for k in range(24):
+        passage = prose(900 + k, 60)
+        wrapped = "\n".join(textwrap.wrap(f"{prose(4000 + k, 14)} {passage} {prose(5000 + k, 11)}", 60))
+        for shape in (f"{prose(1000 + k, 30)}\n{passage}\n{prose(2000 + k, 9)}", f"{prose(3000 + k, 80)} {passage.replace("a", "A")}.", wrapped):
+            planted.add(len(docs))
+            docs.append((len(docs), shape))
+    docs += [(len(docs) + i, prose(7000 + i, 150)) for i in range(40)] + [(None, None), (500, ""), (501, "few words")]
+    got = paragraphs.repeated_stretches(spark.createDataFrame(docs, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id for r in got} == planted
+    by_cluster = {}
+    for r in got:
+        by_cluster.setdefault(r.cluster_id, []).append(r)
+    assert all(len(c) == c[0].copies and sum(not r.removed for r in c) == 1 for c in by_cluster.values())
+    assert paragraphs.ANCHOR_WORDS + paragraphs.STRETCH_WORDS - 1 == 51
+
+
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (prose(60 + i, 50) for i in range(3))
+    rows = [(3, b, "x"), (7, a, "x"), (7, b, "x"), (7, a, "x"), (None, c, "x"), (None, c, "x"), (None, b, "x"), (8, None, "x"), (9, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
+    want = [(None, c), (3, b), (7, a), (8, None)]
+    for more in ([], [(50, prose(70, 50), "x")] * 2):  # other rows make no difference
+        got = simhash.one_per_group(docs.union(spark.createDataFrame(more, docs.schema))).collect()
+        assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(want + [m[:2] for m in more[:1]], key=str)
+
+
 @pytest.mark.parametrize("block", [4, 256])
 def test_no_similar_pair_of_a_bucket_stays_apart(spark, monkeypatch, block):
     monkeypatch.setattr(paragraphs, "BLOCK", block)
@@ -203,6 +231,19 @@ def test_pipeline_keeps_clean_documents(spark, rows, tmp_path):
     assert corpus_pipeline.mix_sources(spark, docs.limit(0), str(tmp_path)).collect() == []
 
 
+def test_pipeline_keeps_columns_of_any_name_and_rows_that_share_an_id(spark, tmp_path):
+    names = ["measures", "verdict", "stripped", "leaks", "_skein_row"]
+    texts = [prose(8000 + i, 60) for i in range(12)]
+    rows = [(i // 2 if i < 8 else None, t, "en", "s", len(t), *(f"{n}{i}" for n in names)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, SCHEMA + "".join(f", {n} string" for n in names))
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert sorted(map(tuple, docs.collect()), key=lambda r: r[1]) == sorted(rows, key=lambda r: r[1]), name
+    assert len(corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).collect()) >= len(rows)
+
+
 def test_line_similarity_equals_sets_of_shingles():
     words = [f"w{i * i % 37}" for i in range(60)]
     lines = [" ".join(words[:40]), " ".join(words[5:45]), " ".join(words[:20] * 3), "One, two three four five SIX!", "a b"]
