@@ -27,6 +27,7 @@ no other row in it has one.  Other columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -94,9 +95,14 @@ def _odd_sketches(shingles: np.ndarray, owner: np.ndarray, first: np.ndarray) ->
             np.packbits(flips.astype(np.uint8).reshape(len(first), -1), axis=1).view(np.int64))
 
 
+def _shortened(bands: np.ndarray) -> np.ndarray:
+    """Half of each band key, enough to see which bands two sets share."""
+    return np.ascontiguousarray(bands.astype(np.uint32)).view(np.int64)
+
+
 def _summaries(texts: pa.Array) -> list:
-    """Size, a hash, the number of samples, the band keys and the odd sketch of
-    each text's set."""
+    """Size, a hash, the number of samples, the band keys, the odd sketch and the
+    shortened band keys of each text's set."""
     data, offsets = text_bytes(texts)
     sizes, keys, samples = (np.zeros(len(texts), np.int64) for _ in range(3))
     bands, sketches = (np.zeros((len(texts), n), np.int64) for n in (BANDS, SKETCH_BITS // 64))
@@ -116,7 +122,7 @@ def _summaries(texts: pa.Array) -> list:
                 band = mixed(band + least[:, row])
             bands[at, b] = band.view(np.int64)
     lists = lambda rows: pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1]).cast(pa.list_(pa.int64()))
-    return [sizes, keys, samples, lists(bands), lists(sketches)]
+    return [sizes, keys, samples, lists(bands), lists(sketches), lists(_shortened(bands))]
 
 
 def _confirmed(first: pa.Array, second: pa.Array) -> list:
@@ -138,11 +144,16 @@ class _Sketches(NamedTuple):
     n: np.ndarray
     samples: np.ndarray
     bits: np.ndarray
+    bands: np.ndarray
 
     @classmethod
     def of(cls, column: pa.StructArray) -> _Sketches:
-        n, samples, sketch = (column.field(f) for f in ("n", "samples", "sketch"))
-        return cls(n.to_numpy(), samples.to_numpy(), sketch.flatten().to_numpy().reshape(len(column), -1).view(np.uint64))
+        return cls.made(*(column.field(f) for f in ("n", "samples", "sketch", "short")))
+
+    @classmethod
+    def made(cls, n: pa.Array, samples: pa.Array, sketch: pa.Array, short: pa.Array) -> _Sketches:
+        rows = lambda lists: lists.flatten().to_numpy().reshape(len(lists), -1)
+        return cls(np.asarray(n), np.asarray(samples), rows(sketch).view(np.uint64), rows(short).view(np.uint32))
 
     def at(self, where: np.ndarray | slice) -> _Sketches:
         return _Sketches(*(values[where] for values in self))
@@ -172,16 +183,18 @@ def _likely_pairs(first: pa.Array, second: pa.Array) -> list:
     return [_likely(_Sketches.of(first), _Sketches.of(second)) if len(first) else []]
 
 
-def _compared(rows: pa.Table) -> pa.Table:
-    """Likely pairs of different components within each meeting.  Where two blocks
-    meet, their members are not compared among themselves."""
-    rows = rows.combine_chunks().sort_by("meeting")
-    meeting, block, component, key = (rows[c].to_numpy() for c in ("meeting", "block", "component", "key"))
-    sketches = _Sketches.of(rows["sketch"].combine_chunks())
+def _meetings(rows: pa.Table, sketches: _Sketches) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """The members of each meeting, and the likely pairs among them that are still
+    in different components.  A pair that meets in several bands counts in the
+    first.  Where two blocks meet, their members are not compared among themselves."""
+    order = np.argsort(rows["meeting"].to_numpy(), kind="stable")
+    rows, sketches = rows.take(order), sketches.at(order)
+    meeting, band, block, component, key = (rows[c].to_numpy() for c in ("meeting", "band", "block", "component", "key"))
+    bands = sketches.bands
     edges = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1], [True]]))
-    found = []
     for start, end in zip(edges, edges[1:], strict=False):
         two_blocks = block[start:end].min() != block[start:end].max()
+        found = [(np.zeros(0, np.int64),) * 2]
         for i in range(start, end, 32):
             one, other = slice(i, min(i + 32, end)), slice(start, end)
             open_pair = (component[one, None] != component[None, other]) & (key[one, None] < key[None, other])
@@ -191,8 +204,37 @@ def _compared(rows: pa.Table) -> pa.Table:
             for at in range(0, len(a), 1 << 14):
                 x, y = a[at:at + (1 << 14)] + i, b[at:at + (1 << 14)] + start
                 near = _likely(sketches.at(x), sketches.at(y))
-                found.append((key[x[near]], key[y[near]]))
-    a, b = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
+                x, y = x[near], y[near]
+                first = bands[x, (bands[x] == bands[y]).argmax(axis=1)] == band[start].astype(np.uint32)
+                found.append((x[first] - start, y[first] - start))
+        a, b = (np.concatenate(c) for c in zip(*found, strict=True))
+        if len(a):
+            yield rows.slice(start, end - start), a, b
+
+
+def _candidates(rows: pa.Table) -> pa.Table:
+    """Members that have a likely pair in a meeting, each once."""
+    found = [members.take(np.unique(np.concatenate([a, b]))).select(["task", "meeting", "key"])
+             for members, a, b in _meetings(rows, _Sketches.of(rows["sketch"].combine_chunks()))]
+    return pa.concat_tables(found) if found else rows.slice(0, 0).select(["task", "meeting", "key"])
+
+
+def _links(rows: pa.Table) -> pa.Table:
+    """Pairs of a meeting whose full sets are similar enough."""
+    out = [(np.zeros(0, np.int64),) * 2]
+    n, _, samples, _, sketch, short = _summaries(rows["text"].combine_chunks())
+    for members, a, b in _meetings(rows, _Sketches.made(n, samples, sketch, short)):
+        data, offsets = text_bytes(members["text"])
+        sets = []
+        for i, j in whole_texts(offsets):
+            shingles, owner = _shingles(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
+            sets += np.split(shingles, np.searchsorted(owner, np.arange(1, j - i)))
+        common = np.array([(np.append(sets[y], sets[x][-1:] + np.uint64(1))[np.searchsorted(sets[y], sets[x])] == sets[x]).sum()
+                           for x, y in zip(a, b, strict=True)])
+        sizes, key = np.array([len(s) for s in sets]), members["key"].to_numpy()
+        linked = 100 * common >= SIMILARITY * (sizes[a] + sizes[b] - common)
+        out.append((key[a[linked]], key[b[linked]]))
+    a, b = (np.concatenate(c) for c in zip(*out, strict=True))
     return pa.table({"a": a, "b": b})
 
 
@@ -213,31 +255,35 @@ def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFra
     return cut_lineage(sides.select("a", "b", linked.alias("linked")).where("linked").select("a", "b"))
 
 
-def _open_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Likely pairs between components that meet in a band.  ``members`` are
-    (band, key, component)."""
+def _open_links(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between components that meet in a band.  ``members`` are (band, key,
+    component).  Pairs never leave the task that compares them: a first round
+    names the members that have a likely partner, a second brings their texts."""
     dealt, meet = open_blocks(members, BLOCK)
     # Bands of a single block share tasks of a few thousand rows; meetings of two blocks have one each.
-    tasks = 1 + dealt.count() // (16 * BLOCK)
+    tasks = 1 + dealt.count() // (4 * BLOCK)
     alone = F.col("i") == F.col("j")
     meet = meet.withColumn("meeting", F.xxhash64("band", "i", "j")).withColumn(
         "task", F.when(alone, F.pmod("meeting", F.lit(tasks))).otherwise(F.col("meeting")))
     both = meet.select("band", "meeting", "task", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
-    return (both.join(dealt, ["band", "block"]).join(sketches, "key")
-            .select("task", "meeting", "block", "component", "key", "sketch")
-            .groupBy("task").applyInArrow(_compared, "a long, b long").distinct())
+    present = cut_lineage(both.join(dealt, ["band", "block"]))
+    columns = ["task", "meeting", "band", "block", "component", "key"]
+    likely = cut_lineage(present.join(sketches, "key").select(*columns, "sketch").groupBy("task").applyInArrow(
+        _candidates, "task long, meeting long, key long"))
+    return cut_lineage(present.join(likely, ["task", "meeting", "key"]).join(texts, "key")
+                       .select(*columns, "text").groupBy("task").applyInArrow(_links, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` per row of ``docs`` (doc_id,
     text): the size of its set, the smallest id that links reach, and whether
     that is its own."""
-    summary = struct_column("n long,key long,samples long,bands array<long>,sketch array<long>", _summaries, "text")
+    summary = struct_column("n long,key long,samples long,bands array<long>,sketch array<long>,short array<long>", _summaries, "text")
     known = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("ref"), summary.alias("s")).select(
         "doc_id", "ref", "s.*")
     known = cut_lineage(known)
     sets = known.where("n > 0").groupBy("key").agg(
-        F.min("doc_id").alias("least_id"), F.min_by(F.struct("ref", "bands", F.struct("n", "samples", "sketch").alias("sketch")), "ref").alias("s"))
+        F.min("doc_id").alias("least_id"), F.min_by(F.struct("ref", "bands", F.struct("n", "samples", "sketch", "short").alias("sketch")), "ref").alias("s"))
     sets = cut_lineage(sets.select("key", "least_id", "s.*"))
     keyed = sets.select("key", F.explode("bands").alias("band"))
     company = keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -255,7 +301,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = components(near)
     members = shared.join(groups, F.col("key") == F.col("node"), "left").select(
         "band", "key", F.coalesce("component", "key").alias("component"))
-    groups = components(near.union(_similar(_open_pairs(members, sketches), sketches, texts)))
+    groups = components(near.union(_open_links(members, sketches, texts)))
     named = sets.join(groups, F.col("key") == F.col("node"), "left").select(
         "key", "least_id", F.coalesce("component", "key").alias("component"))
     names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))

@@ -68,13 +68,12 @@ def test_similar_sets_share_a_band_and_most_of_their_samples(n, edits):
     base = [words[rng.integers(0, 5000, n)] for _ in range(200)]
     pairs = [(" ".join(b), " ".join(changed(rng, b, k * edits))) for b in base for k in (1, 4)]
     scores = []
-    (*_, a_bands, _), (*_, b_bands, _) = found = [odd_sketches._summaries(pa.array(side)) for side in zip(*pairs, strict=True)]
+    found = [odd_sketches._summaries(pa.array(side)) for side in zip(*pairs, strict=True)]
     for a, b in pairs:
         a, b = plain_set(a), plain_set(b)
         scores.append(len(a & b) / len(a | b))
-    assert all(set(a) & set(b) for a, b, s in zip(a_bands.to_pylist(), b_bands.to_pylist(), scores, strict=True) if s >= 0.8)
-    sides = (odd_sketches._Sketches(f[0], f[2], np.array(f[4].to_pylist()).view(np.uint64)) for f in found)
-    likely = odd_sketches._likely(*sides)
+    assert all(set(a) & set(b) for a, b, s in zip(*(f[3].to_pylist() for f in found), scores, strict=True) if s >= 0.8)
+    likely = odd_sketches._likely(*(odd_sketches._Sketches.made(f[0], f[2], f[4], f[5]) for f in found))
     assert all(x for x, s in zip(likely, scores, strict=True) if s >= 0.8) and sum(s >= 0.8 for s in scores) > 50
     assert not any(x for x, s in zip(likely, scores, strict=True) if s < (0.4 if n < 100 else 0.6))
 
