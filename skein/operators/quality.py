@@ -2,8 +2,8 @@
 
 A rule set is an ordered list of ``(reason, condition)`` pairs; a row is
 rejected with the first reason whose condition holds, and accepted otherwise,
-so no row is both.  Accepted rows are de-duplicated on all columns (an
-aggregate with map-side partial de-duplication, so a row repeated millions of
+so no row is both.  Unless told otherwise, accepted rows are de-duplicated on all
+columns (an aggregate with map-side partial de-duplication, so a row repeated millions of
 times is collapsed inside the tasks that read it) and written as a table,
 optionally partitioned; rejected rows are written with their reason.
 """
@@ -26,12 +26,15 @@ def reject_reason(rules: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def split_by_rules(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
-    """``(accepted, rejected)``; accepted rows keep the input columns and are
-    de-duplicated, rejected rows carry an extra ``reason`` column."""
-    cols = df.columns
+def split_by_rules(df: DataFrame, rules: list[tuple[str, Column]], columns: list[str] | None = None,
+                   distinct: bool = True) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, rejected)``; both keep the input ``columns`` (all by default).
+    Accepted rows are de-duplicated if ``distinct``; rejected ones carry an extra
+    ``reason`` column."""
+    cols = columns or df.columns
     tagged = df.withColumn("_reason", reject_reason(rules))
-    accepted = tagged.where(F.col("_reason").isNull()).select(cols).dropDuplicates()
+    accepted = tagged.where(F.col("_reason").isNull()).select(cols)
+    accepted = accepted.dropDuplicates() if distinct else accepted
     rejected = tagged.where(F.col("_reason").isNotNull()).select(*cols, F.col("_reason").alias("reason"))
     return accepted, rejected
 
@@ -59,12 +62,14 @@ def ingest(
     rules: list[tuple[str, Column]],
     out_dir: str,
     partition_by: dict[str, Column] | None = None,
+    columns: list[str] | None = None,
+    distinct: bool = True,
 ) -> IngestResult:
     """Apply ``rules``, write accepted rows to ``out_dir/accepted`` (partitioned
     by the derived columns in ``partition_by``) and rejected rows to
     ``out_dir/quarantine``.  Both writes replace earlier output of a failed
     attempt at the same folder, so a rerun is safe."""
-    accepted, rejected = split_by_rules(df, rules)
+    accepted, rejected = split_by_rules(df, rules, columns, distinct)
     acc_path = os.path.join(out_dir, "accepted")
     q_path = os.path.join(out_dir, "quarantine")
     writer_df = accepted

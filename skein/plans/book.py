@@ -1,11 +1,13 @@
-"""Word and phrase frequency jobs over the book's lines."""
+"""Word and phrase frequencies, and search, over the book's lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skein.operators.search import search, write_index
 from skein.operators.sketches import approx_frequent
 from skein.operators.text import ascii_labels, explode_tokens, phrases, word_counts
+from skein.session import new_run_dir
 from skein.sources.tables import read_table
 
 
@@ -51,6 +53,14 @@ def book_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrases(lines(spark, data_dir))
 
 
+def book_search(spark: SparkSession, data_dir: str, phrase: str, k: int = 10, index_dir: str | None = None) -> DataFrame:
+    """Index the book's words and find the ``k`` lines that match ``phrase`` best.
+    :func:`~skein.operators.search.search` answers more phrases from ``index_dir``."""
+    path = index_dir or new_run_dir(spark, "book_index")
+    write_index(lines(spark, data_dir), path)
+    return search(spark, path, phrase, k)
+
+
 # Reference SQL (DuckDB dialect, RE2 patterns equivalent to the Java ones).
 _TOKENS_SQL = """
 WITH tok AS (SELECT unnest(regexp_split_to_array({text}, '{pattern}')) AS word FROM book_lines)

@@ -1,5 +1,5 @@
-"""Jobs over purchase lines: exact per-customer totals, a merged totals
-table and association rules."""
+"""Jobs over purchase lines: cleaning, exact per-customer totals, a merged totals
+table, association rules and customer segments."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from skein.operators.baskets import association_rules
 from skein.operators.merge import TotalsTable
+from skein.operators.quality import ingest
+from skein.operators.segments import segments
 from skein.operators.stats import total_by
 from skein.session import new_run_dir
 from skein.sources.tables import read_table
@@ -52,6 +54,29 @@ def product_association_rules(spark: SparkSession, data_dir: str, min_customers:
     return rules.withColumnsRenamed({"item": "item_id", "then_item": "then_item_id"})
 
 
+def ingest_purchases(spark: SparkSession, data_dir: str, factor: int = 100, out_dir: str | None = None) -> DataFrame:
+    """Accept purchases of a usual size and quarantine the rest with their reason:
+    null amounts, and amounts beyond ``factor`` times the median of the product's
+    positive amounts.  Equal rows are separate purchases and all stay."""
+    lines = purchases(spark, data_dir)
+    cents = (F.col("amount") * 100).cast("long")  # whole cents keep the comparison exact
+    usual = lines.where("amount > 0").groupBy("item_id").agg(F.median(cents).alias("_usual"))
+    rules = [("null amount", F.col("amount").isNull()),
+             ("amount out of line for the product", F.abs(cents) > F.col("_usual") * factor)]
+    res = ingest(lines.join(usual, "item_id", "left"), rules, out_dir or new_run_dir(spark, "ingest_purchases"),
+                 columns=lines.columns, distinct=False)
+    return res.accepted(spark)
+
+
+def customer_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Every customer with purchases above 0, their number and mean amount, and
+    the one of ``k`` segments with customers who buy about as often and as much."""
+    paid = purchases(spark, data_dir, ["cust_id", "amount"]).where("amount > 0")
+    customers = paid.groupBy("cust_id").agg(F.count("*").alias("n_lines"), F.sum("amount").cast("double").alias("total"))
+    customers = customers.select("cust_id", "n_lines", (F.col("total") / F.col("n_lines")).alias("avg_amount"))
+    return segments(customers, {"often": F.log("n_lines"), "much": F.log("avg_amount")}, k)
+
+
 # Reference SQL (DuckDB dialect) over views named after the stored tables.
 CUSTOMER_TOTAL_SPENT_SQL = "SELECT cust_id, CAST(SUM(amount) AS DOUBLE) AS total_spent FROM purchases GROUP BY cust_id"
 CUSTOMER_TOTAL_SPENT_SORTED_SQL = """
@@ -65,6 +90,11 @@ ORDER BY total_spent NULLS FIRST, cust_id
 CUSTOMER_TOTALS_TABLE_SQL = """
 SELECT cust_id, CAST(SUM(amount) AS DECIMAL(22,2)) AS total_spent, COUNT(*) AS n_lines FROM purchases GROUP BY cust_id
 """
+INGEST_PURCHASES_SQL = """
+WITH usual AS (SELECT item_id, median(CAST(amount * 100 AS BIGINT)) AS cents FROM purchases WHERE amount > 0 GROUP BY item_id)
+SELECT cust_id, item_id, amount FROM purchases LEFT JOIN usual USING (item_id)
+WHERE amount IS NOT NULL AND (cents IS NULL OR abs(CAST(amount * 100 AS BIGINT)) <= 100 * cents)
+"""
 PRODUCT_ASSOCIATION_RULES_SQL = """
 WITH held AS (SELECT DISTINCT cust_id, item_id FROM purchases),
 sizes AS (SELECT item_id, COUNT(*) AS n FROM held GROUP BY item_id),

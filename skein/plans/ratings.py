@@ -1,5 +1,6 @@
 """Jobs over ratings and the title dimension: histograms, popularity, name
-lookups, cleaning, histories, approximate counts and learned recommendations."""
+lookups, charts, retention, cleaning, histories, approximate counts and learned
+recommendations."""
 
 from __future__ import annotations
 
@@ -7,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import recommend
+from skein.operators.cohorts import month_of_epoch_seconds, retention
 from skein.operators.history import validity_periods
 from skein.operators.quality import ingest, year_of_epoch_seconds
-from skein.operators.ranking import lookup_names, smallest_name, top_by_count, with_names
+from skein.operators.ranking import best_by_group, lookup_names, smallest_name, top_by_count, weighted_means, with_names
 from skein.operators.sketches import approx_distinct_by, approx_top_k
 from skein.operators.stats import value_counts
 from skein.session import new_run_dir
@@ -50,6 +52,26 @@ def item_name_lookup(spark: SparkSession, data_dir: str, ids: list[int] | None =
     return lookup_names(titles(spark, data_dir), ids_df, "item_id", "item_id", "title", out="name")
 
 
+def best_titles_by_genre(spark: SparkSession, data_dir: str, k: int = 10, weight: float = 50) -> DataFrame:
+    """The ``k`` best-liked titles of every genre.  Each title's mean is drawn to
+    the overall mean as if ``weight`` users more had given that, so a few high
+    ratings don't suffice.  A user's latest valid rating of a title counts."""
+    valid = ratings(spark, data_dir).where(F.col("rating").between(1, 5))
+    latest = valid.groupBy("user_id", "item_id").agg(F.max(F.struct("rated_at", "rating"))["rating"].alias("stars"))
+    scored = weighted_means(latest, "item_id", "stars", weight).withColumnRenamed("n", "n_raters")
+    dim = read_table(spark, data_dir, "movie_titles", ["item_id", "title", "genres"])
+    genres = dim.select("item_id", F.explode("genres").alias("genre")).where("genre IS NOT NULL").distinct()
+    best = best_by_group(scored.join(genres, "item_id"), "genre",
+                         [F.round("score", 6).desc(), F.col("n_raters").desc(), F.col("item_id")], k)
+    return with_names(best, "item_id", dim, "item_id", "title", ranked_is_small=False).select(
+        "genre", "rank", "item_id", "name", "n_raters", "score")
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users who started rating in a month rate in each later one."""
+    return retention(ratings(spark, data_dir, ["user_id", "rated_at"]), "user_id", month_of_epoch_seconds(F.col("rated_at")))
+
+
 def title_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per title id with its smallest non-null title, written as a
     table and read back."""
@@ -132,6 +154,28 @@ starts AS (SELECT * FROM marked WHERE before IS DISTINCT FROM rating)
 SELECT user_id, item_id, rating, rated_at AS valid_from,
        LEAD(rated_at) OVER (PARTITION BY user_id, item_id ORDER BY rated_at) AS valid_to FROM starts
 """
+BEST_TITLES_BY_GENRE_SQL = """
+WITH latest AS (SELECT item_id, rating FROM ratings WHERE rating BETWEEN 1 AND 5
+                QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, rating DESC) = 1),
+scored AS (SELECT item_id, COUNT(*) AS n_raters,
+                  (SUM(rating) + 50 * (SELECT AVG(rating) FROM latest)) / (COUNT(*) + 50) AS score FROM latest GROUP BY item_id),
+genres AS (SELECT DISTINCT item_id, unnest(genres) AS genre FROM movie_titles),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY genre ORDER BY round(score, 6) DESC, n_raters DESC, item_id) AS rank
+           FROM scored JOIN genres USING (item_id) WHERE genre IS NOT NULL)
+SELECT genre, rank, item_id, (SELECT MIN(title) FROM movie_titles m WHERE m.item_id = ranked.item_id) AS name, n_raters, score
+FROM ranked WHERE rank <= 10
+"""
+USER_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', make_timestamp(rated_at * 1000000)) AS DATE) AS month FROM ratings),
+began AS (SELECT user_id, MIN(month) AS cohort FROM active GROUP BY user_id),
+sizes AS (SELECT cohort, COUNT(*) AS n_users FROM began GROUP BY cohort),
+grid AS (SELECT cohort, n_users, CAST(unnest(generate_series(cohort, (SELECT MAX(month) FROM active), INTERVAL 1 MONTH)) AS DATE) AS month
+         FROM sizes),
+counted AS (SELECT cohort, month, COUNT(*) AS n FROM active JOIN began USING (user_id) GROUP BY ALL)
+SELECT cohort, datediff('month', cohort, month) AS months_since, n_users, COALESCE(n, 0) AS n_active,
+       COALESCE(n, 0) / n_users AS retention
+FROM grid LEFT JOIN counted USING (cohort, month)
+"""
 # What a lossless text round trip of ratings and of the title fields reads back.
 READ_BACK_RATINGS_SQL = "SELECT user_id, item_id, rating, rated_at FROM ratings"
 READ_BACK_TITLES_SQL = "SELECT item_id, title FROM movie_titles"
