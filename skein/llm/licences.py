@@ -1,11 +1,11 @@
 """Licence scan: ordered signature rules over normalised text.
 
 A text is reduced to lower-case words, so one signature matches whatever
-punctuation and line breaks stand between them.  A keyword prefilter decides
-which texts are scanned at all and which signatures run on them; most texts
-cost one pass.  Overlapping detections are resolved in rule order: one that
-lies inside a detection of an earlier (more specific) rule, or inside a longer
-one of the same rule kind, is dropped.
+punctuation and line breaks stand between them.  Every signature has keywords
+without which it can't match, and runs only on texts that hold them all.
+Detections are taken in order of priority (whole sentences of a licence first,
+bare names last), the longest first within one: a detection inside one that
+stands, or around one, is the same mention and is dropped.
 
 Empty and null texts have no words and no labels.
 """
@@ -13,6 +13,7 @@ Empty and null texts have no words and no labels.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from functools import lru_cache
 
 import pyarrow as pa
@@ -150,27 +151,44 @@ SHORT_FORMS = [
 #: Whole sentences that stand for a licence without naming it.
 SENTENCES = [
     ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "hereby", r"permission to use copy modify and or distribute this software for any purpose"),
+    ("bsl-1", "hereby", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose"),
+    ("0bsd", "hereby", r"permission to use copy modify and or distribute this software for any purpose with or without fee "
+                       r"is hereby granted the software is provided"),
+    ("postgresql", "permission", r"permission to use copy modify and distribute this software and its documentation for any "
+                                 r"purpose without fee and without a written agreement"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification"),
+    ("bsd-3-clause", "endorse", r"neither the names? of (?:\S+ ){1,12}may be used to endorse or promote products"),
+    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software must display"),
+    ("zlib", "altered", r"altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("artistic-1", "intent", r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("ofl-1.1", "font", r"the font software may be sold as part of a larger software package"),
     ("public-domain", "domain", r"(?:released|dedicated|placed) (?:in)?to the public domain"),
     ("all-rights-reserved", "reserved", r"all rights reserved"),
 ]
 
-#: A text without any of these holds no signature.
-TRIGGERS = (b"licen", b"gpl", b" cc ", b" cc0 ", b" bsd ", b"hereby", b"redistribution and", b"public domain",
-            b"rights reserved", b"wtfpl", b" eupl", b" mpl", b"apache 2", b"creative commons", b"mit no attribution")
 #: ASCII letters in lower case and digits; other ASCII becomes a space; the rest stays.
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
 
 
+def _keywords(pattern: str, *words: str) -> tuple[bytes, ...]:
+    """Beginnings of words that every match of ``pattern`` holds, rare ones first:
+    the given ``words``, and that of "licence" unless it is optional."""
+    required = pattern
+    while (shorter := re.sub(r"\(\?:[^()]*\)\?", "", required)) != required:
+        required = shorter
+    return tuple(f" {w}".encode() for w in (["licen"] if " licen" in required else []) + [w for w in words if w])
+
+
 @lru_cache(maxsize=1)
 def signatures() -> list[tuple[int, float, str, tuple[bytes, ...], re.Pattern]]:
     """Every rule as ``(priority, weight, label, keywords, pattern)``, in order."""
-    rules = [(0, 1.0, label, (word.encode(),), re.compile(rb"(?<= )" + p.encode() + rb"(?= )"))
+    rules = [(0, 1.0, label, _keywords(p, word), re.compile(rb"(?<= )" + p.encode() + rb"(?= )"))
              for label, word, p in SENTENCES]
     for names, forms in ((NAMES, FORMS), (SHORT_NAMES, SHORT_FORMS)):
         for kind, (weight, needs, before, after) in enumerate(forms, 1):
-            rules += [(kind, weight, label, (needs.encode(), word.encode()),
+            rules += [(kind, weight, label, _keywords(f" {before}{name}{after}", needs, word),
                        re.compile(f"(?<= ){before}{name}{after}(?= )".encode())) for label, word, name in names]
     return rules
 
@@ -183,28 +201,36 @@ def normalised(text: bytes) -> bytes:
 def detections(text: bytes) -> list[tuple[int, int, str, float]]:
     """``(start, end, label, weight)`` of each licence mention in normalised
     ``text``, after resolving overlaps."""
-    if not any(t in text for t in TRIGGERS):
-        return []
-    found: list[tuple[int, int, str, float]] = []
+    found: list[tuple[int, int, int, int, str, float]] = []
     present: dict[bytes, bool] = {}
-    for _, weight, label, words, pattern in signatures():
-        if all(present.setdefault(w, w in text) for w in words):
-            found += [(*m.span(), label, weight) for m in pattern.finditer(text)]
-    # The longest first; between equals the earlier rule.  A detection inside one that stands is dropped.
-    found.sort(key=lambda d: (d[0], -d[1]))
-    kept, reach = [], -1
-    for d in found:
-        if d[1] > reach:
-            kept.append(d)
-            reach = d[1]
-    return kept
+
+    def holds(word: bytes) -> bool:
+        if word not in present:
+            present[word] = word in text
+        return present[word]
+
+    for priority, weight, label, words, pattern in signatures():
+        if all(map(holds, words)):
+            found += [(priority, m.start() - m.end(), *m.span(), label, weight) for m in pattern.finditer(text)]
+    found.sort(key=lambda d: d[:3])  # stable: between equals the earlier rule
+    # None of those that stand holds another, so their ends are in order as well as their starts.
+    starts, ends, kept = [], [], []
+    for *_, start, end, label, weight in found:
+        before, after = bisect_right(starts, start) - 1, bisect_left(starts, start)
+        if (before >= 0 and ends[before] >= end) or (after < len(starts) and ends[after] <= end):
+            continue
+        starts.insert(before + 1, start)
+        ends.insert(before + 1, end)
+        kept.append((start, end, label, weight))
+    return sorted(kept)
 
 
 def _places(text: bytes, phrase: bytes) -> list[int]:
-    places, at = [], text.find(phrase)
+    places, at, words, counted = [], text.find(phrase), 0, 0
     while at >= 0:
-        places.append(text.count(b" ", 0, at))
-        at = text.find(phrase, at + 1)
+        words += text.count(b" ", counted, at)
+        places.append(words)
+        counted, at = at, text.find(phrase, at + 1)
     return places
 
 

@@ -41,7 +41,8 @@ def test_licence_phrases_count_every_place(spark):
     ("// SPDX-License-Identifier: MIT", "mit"), ("This tool is licensed under MIT.", "mit"), ("An MIT-licensed tool", "mit"),
     ("SPDX-License-Identifier: ISC", "isc"), ("SPDX-License-Identifier: Zlib", "zlib"), ("licensed under the PHP 3.01", "php-3"),
     ("SPDX-License-Identifier: BSD-3-Clause", "bsd-3-clause"), ("SPDX-License-Identifier: MIT-0", "mit-0"),
-    ("SPDX-License-Identifier: EPL-2.0", "epl-2"), ("licensed under the MIT license", "mit"), ("a license, then Ruby and MIT", None)])
+    ("SPDX-License-Identifier: EPL-2.0", "epl-2"), ("licensed under the MIT license", "mit"), ("a license, then Ruby and MIT", None),
+    ("code is MIT-0", "mit-0"), ("BSD-3-Clause", "bsd-3-clause"), ("the GPLv3", "gpl-3"), ("see CC0", "cc0"), ("permit 0", None)])
 def test_short_licence_names(text, label):
     assert {d[2] for d in licences.detections(licences.normalised(text.encode()))} == ({label} if label else set())
 
@@ -54,6 +55,25 @@ def test_licence_overlaps_leave_the_widest_mention():
     assert len(licences.signatures()) > 200
 
 
+def test_licence_rules_are_resolved_by_priority(monkeypatch):
+    rule = lambda priority, label, pattern: (priority, 1.0, label, (), re.compile(pattern))
+    # The wide rule has the last word only where no rule of a higher priority found the same mention.
+    monkeypatch.setattr(licences, "signatures", lambda: [
+        rule(2, "wide", rb"a b c d"), rule(1, "inner", rb"b c"), rule(1, "longer", rb"b c d"), rule(3, "bare", rb"c")])
+    assert [d[2] for d in licences.detections(b" a b c d ")] == ["longer"]
+    assert [d[2] for d in licences.detections(b" a b c x c ")] == ["inner", "bare"]
+
+
+def test_keywords_lose_no_signature():
+    spaced = ["MIT-0", "Licensed under the Apache License, Version 2.0", "Boost Software License", "EUPL v1.2", "wtfpl", "The Unlicense",
+              "This is free and unencumbered software released into the public domain.", "CC BY-SA 4.0", "MPL2", "freebsd bsd",
+              "Creative Commons Attribution", "All rights reserved", "PHP licensed", "SPDX-License-Identifier: ODbL-1.0"]
+    for text in map(lambda t: licences.normalised(t.encode()), spaced):
+        ungated = {(m.span(), r[2]) for r in licences.signatures() for m in r[4].finditer(text)}
+        gated = {(m.span(), r[2]) for r in licences.signatures() if all(w in text for w in r[3]) for m in r[4].finditer(text)}
+        assert gated == ungated != set(), text
+
+
 def test_language_is_learnt_from_labelled_texts(spark):
     parts = {"aa": ["ba", "do", "mi"], "bb": ["xu", "qe", "zy"]}
     rng = np.random.default_rng(1)
