@@ -142,6 +142,53 @@ def test_greedy_tiling_takes_the_longest_match_first():
     assert (covered, tiles) == (17, 1)  # the three words left of the shorter match are no tile
 
 
+def plain_tiling(item, text):
+    """Mark the longest free match, first in the item and then in the text, until none of five words is left."""
+    item_free, text_free, tiles = [True] * len(item), [True] * len(text), 0
+    while True:
+        best = (-4, 0, 0)
+        for i in range(len(item)):
+            for t in range(len(text)):
+                n = 0
+                while (i + n < len(item) and t + n < len(text) and item[i + n] == text[t + n]
+                       and item_free[i + n] and text_free[t + n]):
+                    n += 1
+                best = min(best, (-n, i, t))
+        n, i, t = -best[0], *best[1:]
+        if n < 5:
+            return item_free.count(False) / len(item), tiles
+        item_free[i:i + n], text_free[t:t + n], tiles = [False] * n, [False] * n, tiles + 1
+
+
+def test_tiling_equals_a_plain_one_on_random_texts(monkeypatch):
+    monkeypatch.setattr(decontamination, "PORTION", 7)  # matches go on from one portion to the next
+    rng = np.random.default_rng(3)
+    items = [" ".join(rng.choice(list("abc")[:2 + i % 2], 12 + i)) for i in range(12)]
+    texts = [" ".join(rng.choice(list("abc")[:2 + i % 2], 40)) for i in range(12)] + ["a " * 60, "", None, items[3]]
+    want = [{i: plain_tiling(item.split(), (text or "").split()) for i, item in enumerate(items)} for text in texts]
+    want = [{i: (pytest.approx(c), n) for i, (c, n) in w.items() if c >= 0.8} for w in want]
+    found = decontamination._Block(list(range(12)), items).find(pa.array(texts, pa.string()))
+    assert [{i: (c, n) for i, c, n in zip(*f, strict=True)} for f in zip(*found, strict=True)] == want
+    assert any(want) and not all(want)
+
+
+def test_words_repeated_in_item_and_text_fit_in_memory():
+    block = decontamination._Block([1, 2], ["again " * 3000, "again " * 300 + words_of(1, 40)])
+    assert block.find(pa.array(["again " * 50_000]))[0] == [[1, 2]]
+
+
+def test_blocks_of_the_benchmark_find_the_same_leaks(spark, monkeypatch):
+    items = [(i, words_of(100 + i, 30)) for i in range(9)]
+    docs = spark.createDataFrame([(1, items[2][1] + " and " + items[5][1]), (2, items[7][1]), (2, items[7][1]), (3, None), (4, "")],
+                                 "doc_id long, text string")
+    leaks = lambda: sorted((r.doc_id, sorted(i for leak in r.leaks for i in leak["items"])) for r in decontamination.contaminated(
+        docs, spark.createDataFrame(items, "item_id long, text string")).collect())
+    whole = leaks()
+    assert whole == [(1, [2, 5]), (2, [7]), (2, [7]), (3, []), (4, [])]
+    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 3)
+    assert leaks() == whole
+
+
 def insults(seed, n, rude):
     """Made-up harmless words, with one invented rude word in ten if asked."""
     words = words_of(seed, n).split()
