@@ -1,17 +1,21 @@
 """Removal of repeated passages by bucket-pointer refinement of suffixes.
 
 A byte goes when a 200-byte string over it also starts anywhere else.  Suffixes
-are sorted into buckets by the 100 bytes they begin with, and a bucket is
-refined by what its members point to further on, until members are known to
-agree over 200 bytes or to differ.  Most suffixes need no bucket: of all 100-byte
-strings inside a 200-byte window, the one with the least hash stands for the
+start in buckets of those that begin with the same 25 bytes.  A bucket is refined
+by the identifiers of the buckets that its members point to further on, and the
+refined identifiers serve the next refinement in turn, so that three of them tell
+suffixes apart over 200 bytes.  An identifier depends on the bytes alone and is
+the same in every task.  Most suffixes need not be sorted: of all 100-byte strings
+inside a 200-byte window, the one with the least identifier stands for the
 window.  Equal windows choose the same one, so only suffixes that start at a
 chosen string are sorted: about one in fifty.
 
 1. Each task finds the chosen suffixes of its texts with the run of windows
-   each stands for, and sorts them by bucket and by a hash of the whole run.
-   Equal runs are repeats at once.  Those that one batch already holds twice
-   skip the bucket, so a passage found in every document does not fill it.
+   each stands for.  They are sorted by their bucket over 100 bytes and, within
+   it, by the buckets that the two ends of the run point to.  Equal runs are
+   repeats at once.  What one batch already holds twice skips the bucket, and so
+   do all but a few of the different runs that a batch has for one bucket, so a
+   passage found in every document does not fill a task.
 2. Runs that share a bucket but differ as a whole are cut at the edge of a
    repeated passage, or have little more than their chosen suffix in common.
    One of each kind is fetched from its text and refined: first into parts of a
@@ -41,6 +45,10 @@ from skein.sources.tables import table_path
 
 MATCH_BYTES = 200
 SEED_BYTES = 100
+#: Bytes that the members of a first bucket share; every refinement doubles them.
+GRAM_BYTES = 25
+#: Different runs that a batch sends to one bucket; the others are compared without it.
+KINDS_PER_BUCKET = 8
 _WINDOWS = MATCH_BYTES - SEED_BYTES + 1
 #: Windows of an open run that are looked up together, turn by turn; the last turn looks up each one.
 PART_WINDOWS = (16, 1)
@@ -53,11 +61,39 @@ def _run(start: np.ndarray, windows: np.ndarray, flags: np.ndarray | int = 0) ->
     return (start.astype(np.int64) << 16) | (windows.astype(np.int64) << 2) | flags
 
 
+def _refined_by(buckets: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """Identifiers of the buckets that ``buckets`` fall into when their members
+    are told apart by the buckets they point to."""
+    return mixed(buckets * np.uint64(0x9FB21C651E98DF25) + later)
+
+
+class SuffixBuckets:
+    """Identifiers of the buckets of every suffix of ``data``, by the number of
+    bytes that a bucket's members share."""
+
+    def __init__(self, data: np.ndarray):
+        depth, buckets = GRAM_BYTES, SubstringHashes(data).every(GRAM_BYTES)
+        self._over = {}
+        while depth < MATCH_BYTES:
+            buckets = _refined_by(buckets[:-depth], buckets[depth:])
+            depth *= 2
+            if depth >= SEED_BYTES:
+                self._over[depth] = buckets
+        self.seeds = self._over[SEED_BYTES]
+
+    def of(self, starts: np.ndarray, ends: np.ndarray, at_least: int) -> np.ndarray:
+        """One identifier for each string of ``at_least`` bytes or more, up to
+        half as many again, from the buckets at its start and before its end."""
+        depth = max(d for d in self._over if d <= at_least)
+        over = self._over[depth]
+        return _refined_by(over[starts], over[ends - depth]) + (ends - starts).astype(np.uint64)
+
+
 def _chosen(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of windows that share their chosen suffix: bucket, hash of the
+    """Runs of windows that share their chosen suffix: bucket, identifier of the
     whole run, first window and number of windows."""
-    hashes = SubstringHashes(data)
-    seeds = hashes.every(SEED_BYTES)
+    buckets = SuffixBuckets(data)
+    seeds = buckets.seeds
     ranked = (seeds & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(seeds), dtype=np.uint64)
     least = (sliding_least(ranked, _WINDOWS) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     inside = np.zeros(len(data) + 1, np.int64)
@@ -72,7 +108,7 @@ def _chosen(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
     first = np.flatnonzero(new)
     windows = np.diff(np.append(first, len(at)))
     begin = at[first]
-    return seeds[chosen[first]], hashes.of(begin, begin + windows - 1 + MATCH_BYTES), begin, windows
+    return seeds[chosen[first]], buckets.of(begin, begin + windows - 1 + MATCH_BYTES, MATCH_BYTES), begin, windows
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,8 +129,13 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, first, inverse, counts = np.unique(mixed(bucket) ^ whole, return_index=True, return_inverse=True,
                                               return_counts=True)
         run |= np.where(counts[inverse] > 1, _REPEATED, 0)
+        kinds = first[np.argsort(bucket[first], kind="stable")]
+        opens = np.flatnonzero(np.append(True, bucket[kinds][1:] != bucket[kinds][:-1]))
+        place = np.arange(len(kinds)) - np.repeat(opens, np.diff(np.append(opens, len(kinds))))
         skips = np.ones(len(run), bool)
-        skips[first] = False
+        skips[kinds[place < KINDS_PER_BUCKET]] = False
+        # The bucket holds others that differ from these, so they are to be compared in any case.
+        run[kinds[place >= KINDS_PER_BUCKET]] |= _COMPARE
         bucket = np.where(skips, mixed(whole + np.arange(len(run), dtype=np.uint64) + ref.view(np.uint64)), bucket)
         yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), pa.array(whole.view(np.int64)),
                                           pa.array(ref), pa.array(run)], names=["bucket", "whole", "ref", "run"])
@@ -119,7 +160,7 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not last:
             i = first[-1]
             give[i] = False
-            held, others_before = np.array([[bucket[i]], [whole[i]], [ref[i]], [run[i] & ~_COMPARE]]), bool(differs[-1])
+            held, others_before = np.array([[bucket[i]], [whole[i]], [ref[i]], [run[i]]]), bool(differs[-1])
         return pa.RecordBatch.from_arrays([pa.array(ref[give]), pa.array(run[give])], names=["ref", "run"])
 
     for batch in batches:
@@ -131,8 +172,8 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shares(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Each text's open runs in parts of up to ``width`` windows, with a hash of
-    the bytes that all windows of a part have in common.  Parts are counted from
+    """Each text's open runs in parts of up to ``width`` windows, with an
+    identifier of the bytes that all windows of a part have in common.  Parts are counted from
     the chosen suffix, so equal windows lie in parts with equal hashes."""
     for batch in batches:
         passages, refs, runs = [], [], []
@@ -144,8 +185,8 @@ def _shares(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
         data, offsets = text_bytes(pa.array(passages, pa.large_binary()))
         refs, runs = np.array(refs, np.int64), np.array(runs, np.int64)
         for i, j in whole_texts(offsets):
-            hashes, at, run = SubstringHashes(data[offsets[i]:offsets[j]]), offsets[i:j] - offsets[i], runs[i:j]
-            seeds = hashes.every(SEED_BYTES) >> np.uint64(32)
+            buckets, at, run = SuffixBuckets(data[offsets[i]:offsets[j]]), offsets[i:j] - offsets[i], runs[i:j]
+            seeds = buckets.seeds >> np.uint64(32)
             chosen = seeds[at[:, None] + np.arange(_WINDOWS)].argmin(axis=1)
             n = run >> 2 & 0x3FFF
             owner = np.repeat(np.arange(j - i), n)
@@ -154,7 +195,7 @@ def _shares(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
             first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])))
             windows, owner, step, part = np.diff(np.append(first, len(owner))), owner[first], step[first], part[first]
             begin = at[owner] + chosen[owner] - part * width
-            key = hashes.of(begin, begin + MATCH_BYTES - width + 1)
+            key = buckets.of(begin, begin + MATCH_BYTES - width + 1, MATCH_BYTES - width + 1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key.view(np.int64)), pa.array(refs[i:j][owner]),
                  pa.array(_run((run[owner] >> 16) + step, windows, run[owner] & _REPEATED))], names=["key", "ref", "run"])

@@ -121,7 +121,7 @@ def test_a_short_notice_in_every_text_is_spread_over_tasks(spark):
     check_stripped(spark, [(i, t, "en", "s", 1) for i, t in enumerate(texts)], 5)
     docs = pa.record_batch({"text": texts, "ref": range(420)})
     found = pa.Table.from_batches(suffixes._suffixes(iter([docs]))).sort_by([("bucket", "ascending"), ("whole", "ascending")])
-    assert max(Counter(found["bucket"].to_pylist()).values()) > 200  # most meet in one bucket
+    assert max(Counter(found["bucket"].to_pylist()).values()) <= suffixes.KINDS_PER_BUCKET
     open_runs = [[] for _ in texts]
     for r in pa.Table.from_batches(suffixes._refine(iter(found.combine_chunks().to_batches()))).to_pylist():
         if r["run"] & suffixes._COMPARE:
@@ -132,6 +132,16 @@ def test_a_short_notice_in_every_text_is_spread_over_tasks(spark):
         assert max(Counter(dealt["key"].to_pylist()).values()) <= 2
 
 
+def test_buckets_tell_strings_apart_by_all_their_bytes():
+    text = (prose(31, 90)[:400] * 2).encode()
+    buckets = suffixes.SuffixBuckets(np.frombuffer(text, np.uint8))
+    for length in (185, 200, 250, 300):
+        starts = np.arange(len(text) - length + 1)
+        named = list(zip(buckets.of(starts, starts + length, min(length, 200)).tolist(), starts, strict=True))
+        strings = {(name, text[i:i + length]) for name, i in named}
+        assert len(strings) == len({name for name, _ in strings}) == len({t for _, t in strings})
+
+
 def test_texts_longer_than_a_piece(spark, rows, monkeypatch):
     long_text = prose(7, 1200)
     data = np.frombuffer(long_text.encode() * 2, np.uint8)
