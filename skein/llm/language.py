@@ -1,6 +1,6 @@
 """Language identification with hyperdimensional profiles.
 
-Every letter has a random vector of +1 and -1.  A trigram's vector binds its
+Every letter, of any script, has a random vector of +1 and -1.  A trigram's vector binds its
 letters by multiplying their vectors, each rotated by its place; a text's
 vector bundles (adds) those of its trigrams, and a language's prototype those
 of its training texts.  A text speaks the language whose prototype has the
@@ -16,85 +16,88 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.columns import struct_column, text_values
+from skein.llm.textbytes import mixed
 from skein.sources.tables import table_path
 
 DIMENSIONS = 512
-#: 0 stands between words, 1 to 26 are a to z, other letters share the rest by code point.
-SYMBOLS = 64
+#: A trigram is one number of three code points, each of 21 bits.
+_BITS, _LETTER = 21, (1 << 21) - 1
+#: Texts whose trigrams are counted together before they are bundled.
+_TEXTS_AT_ONCE = 256
 
 
 @lru_cache(maxsize=1)
-def _symbols() -> np.ndarray:
-    table = np.zeros(0x110000, np.int32)
-    for code in range(0x110000):
-        c = chr(code)
-        if c.isalpha():
-            low = ord(c.lower()[0])
-            table[code] = low - 96 if 97 <= low <= 122 else 27 + low % (SYMBOLS - 27)
-    return table
+def _lower_letters() -> np.ndarray:
+    """The lower-case code point of every letter, and 0 for all else."""
+    return np.array([ord(chr(c).lower()[0]) if chr(c).isalpha() else 0 for c in range(0x110000)], np.int64)
 
 
-@lru_cache(maxsize=1)
-def _letters() -> tuple[np.ndarray, np.ndarray]:
-    """The bound vector of every letter pair that starts a trigram, and the
-    vector of every letter that ends one."""
-    vectors = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
-    pairs = np.roll(vectors, 2, axis=1)[:, None] * np.roll(vectors, 1, axis=1)[None]
-    return pairs.reshape(-1, DIMENSIONS), vectors
+def letter_vectors(letters: np.ndarray) -> np.ndarray:
+    """A random vector of +1 and -1 for every code point, the same in every task."""
+    words = np.arange(DIMENSIONS // 64, dtype=np.uint64) + np.uint64(1)
+    drawn = mixed(mixed(letters.astype(np.uint64))[:, None] + words * np.uint64(0x9E3779B97F4A7C15))
+    return np.unpackbits(drawn.view(np.uint8), axis=1).astype(np.int8) * 2 - 1
 
 
 def trigrams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Codes of a text's distinct letter trigrams, and how often each stands."""
     codes = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le", "replace"), "<u4")
-    s = np.concatenate([[0], _symbols()[codes], [0]])
+    s = np.concatenate([[0], _lower_letters()[codes], [0]])
     s = s[np.append(True, (s[1:] > 0) | (s[:-1] > 0))]
     if len(s) < 3:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.unique((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], return_counts=True)
+    return np.unique((s[:-2] << 2 * _BITS) | (s[1:-1] << _BITS) | s[2:], return_counts=True)
 
 
 def bundle(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sum of the trigrams' vectors, each as often as it stands."""
-    pairs, last = _letters()
     total = np.zeros(DIMENSIONS, np.float32)
     for i in range(0, len(grams), 8192):
         g = grams[i:i + 8192]
-        bound = pairs[g // SYMBOLS] * last[g % SYMBOLS]
+        letters, at = np.unique(np.concatenate([g >> 2 * _BITS, g >> _BITS & _LETTER, g & _LETTER]), return_inverse=True)
+        first, second, third = at.reshape(3, -1)
+        vectors = letter_vectors(letters)
+        bound = np.roll(vectors, 2, axis=1)[first] * np.roll(vectors, 1, axis=1)[second] * vectors[third]
         total += counts[i:i + 8192].astype(np.float32) @ bound.astype(np.float32)
     return total
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        totals: dict[str, np.ndarray] = {}
-        for lang, text in zip(batch["lang"].to_pylist(), text_values(batch["text"]), strict=True):
-            grams, counts = trigrams(text)
-            totals.setdefault(lang, np.zeros(SYMBOLS**3, np.int64))[grams] += counts
-        for lang, total in totals.items():
-            grams = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams),
-                                              pa.array(total[grams])], names=["lang", "gram", "n"])
+def _bundle_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One vector per language for all texts of a task."""
+    totals: dict[str, np.ndarray] = {}
+    waiting: dict[str, list] = {}
 
+    def add(lang: str) -> None:
+        grams, counts = (np.concatenate(c) for c in zip(*waiting.pop(lang), strict=True))
+        distinct, at = np.unique(grams, return_inverse=True)
+        vector = bundle(distinct, np.bincount(at, counts, len(distinct)))
+        totals[lang] = totals.get(lang, 0) + np.rint(vector).astype(np.int64)
 
-def _prototype(counts: pd.DataFrame) -> pd.DataFrame:
-    total = bundle(counts["gram"].to_numpy(), counts["n"].to_numpy() / counts["n"].sum())
-    return pd.DataFrame({"lang": [counts["lang"].iloc[0]], "vector": [total.tolist()]})
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), text_values(batch["text"]), strict=True):
+            waiting.setdefault(lang, []).append(trigrams(text))
+            if len(waiting[lang]) == _TEXTS_AT_ONCE:
+                add(lang)
+        for lang in list(waiting):
+            add(lang)
+    if totals:
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()),
+                                          pa.array([v.tolist() for v in totals.values()], pa.list_(pa.int64()))],
+                                         names=["lang", "vector"])
 
 
 def learn_prototypes(texts: DataFrame) -> dict[str, np.ndarray]:
-    """A prototype per value of ``lang``, from the trigram counts of all its
-    ``text`` rows.  A language's group holds one row per trigram at most, and
-    the driver gets one vector per language."""
-    counts = (texts.where("lang IS NOT NULL").select("lang", "text")
-              .mapInArrow(_count_trigrams, "lang string, gram long, n long")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    rows = counts.groupBy("lang").applyInPandas(_prototype, "lang string, vector array<float>").collect()
+    """A prototype per value of ``lang``, bundled from all its ``text`` rows.
+    Tasks send one vector per language, and so much reaches the driver."""
+    parts = (texts.where("lang IS NOT NULL").select("lang", "text")
+             .mapInArrow(_bundle_languages, "lang string, vector array<long>"))
+    sums = parts.select("lang", F.posexplode("vector").alias("at", "n")).groupBy("lang", "at").agg(F.sum("n").alias("n"))
+    rows = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("at", "n")))["n"].alias("vector")).collect()
     return {r["lang"]: np.array(r["vector"], np.float32) for r in sorted(rows, key=lambda r: r["lang"])}
 
 

@@ -89,6 +89,20 @@ def test_language_is_learnt_from_labelled_texts(spark):
     assert train.select(language.language("text", nothing).alias("f")).first().f.lang_pred == "und"
 
 
+def test_languages_of_other_scripts_are_told_apart(spark):
+    rng = np.random.default_rng(5)
+    first_letter = {"zh": 0x4E00, "ja": 0x4E00 + 37 * 40, "ru": 0x430, "ka": 0x10D0, "ko": 0xAC00}
+
+    def make(lang):  # made-up words of 24 letters of the script
+        return " ".join("".join(chr(first_letter[lang] + rng.integers(24)) for _ in range(4)) for _ in range(40))
+
+    train = spark.createDataFrame([(lang, make(lang)) for lang in first_letter for _ in range(60)], "lang string, text string")
+    tests = spark.createDataFrame([(lang, make(lang)) for lang in first_letter for _ in range(20)], "lang string, text string")
+    prototypes = language.learn_prototypes(train.repartition(3))
+    got = tests.select("lang", language.language("text", prototypes)["lang_pred"].alias("found")).collect()
+    assert all(r.lang == r.found for r in got)
+
+
 def plain_measures(text):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     words = word.findall(text or "")
