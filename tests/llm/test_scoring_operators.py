@@ -92,9 +92,12 @@ def test_language_is_learnt_from_labelled_texts(spark):
 def test_languages_of_other_scripts_are_told_apart(spark):
     rng = np.random.default_rng(5)
     first_letter = {"zh": 0x4E00, "ja": 0x4E00 + 37 * 40, "ru": 0x430, "ka": 0x10D0, "ko": 0xAC00}
+    # Each language has 60 made-up words; those of different scripts follow the same patterns.
+    patterns = rng.integers(24, size=(60, 4))
+    words = {lang: ["".join(chr(first + i) for i in p) for p in patterns] for lang, first in first_letter.items()}
 
-    def make(lang):  # made-up words of 24 letters of the script
-        return " ".join("".join(chr(first_letter[lang] + rng.integers(24)) for _ in range(4)) for _ in range(40))
+    def make(lang):
+        return " ".join(rng.choice(words[lang], 40))
 
     train = spark.createDataFrame([(lang, make(lang)) for lang in first_letter for _ in range(60)], "lang string, text string")
     tests = spark.createDataFrame([(lang, make(lang)) for lang in first_letter for _ in range(20)], "lang string, text string")
