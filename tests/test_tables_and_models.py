@@ -70,6 +70,15 @@ def test_recommendations_are_unseen_and_k_per_user(spark, sf001):
     assert per_user.where((F.col("c") != k) | (F.col("r") != k)).count() == 0
 
 
+def test_users_without_valid_stars_get_popular_titles(spark):
+    rows = [(u, i, 1 + (u + i) % 5) for u in range(12) for i in range(8) if i <= u]  # title 0 has the most raters
+    rows += [(100, 0, None), (100, 2, 0), (101, 7, None), (101, 7, None)]
+    src = spark.createDataFrame(rows, "user_id long, item_id long, rating int").withColumn("rated_at", F.lit(1).cast("long"))
+    recs = recommend.recommend_unseen(src, 3, rank=2, max_iter=2).where("user_id >= 100").orderBy("user_id", "rank").collect()
+    assert [(r.user_id, r.item_id, r["rank"], r.score) for r in recs] == [
+        (100, 1, 1, None), (100, 3, 2, None), (100, 4, 3, None), (101, 0, 1, None), (101, 1, 2, None), (101, 2, 3, None)]
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
