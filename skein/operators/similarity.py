@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from skein.operators.pairing import lower_items
+
 
 def user_item_stats(ratings: DataFrame, user: str = "user_id", item: str = "item_id", rating: str = "rating") -> DataFrame:
     """One row per (user, item): S, Q, N, C as described in the module doc."""
@@ -57,17 +59,12 @@ def item_cosine(
     ratings: DataFrame, user: str = "user_id", item: str = "item_id", rating: str = "rating"
 ) -> DataFrame:
     """``(item1, item2, score, n_pairs)`` for every co-rated pair, item1 < item2."""
-    st = user_item_stats(ratings, user, item, rating)
-    a = st.select("user", F.col("item").alias("item1"), F.col("s").alias("s1"), F.col("q").alias("q1"),
-                  F.col("nn").alias("n1"), F.col("c").alias("c1"))
-    b = st.select("user", F.col("item").alias("item2"), F.col("s").alias("s2"), F.col("q").alias("q2"),
-                  F.col("nn").alias("n2"), F.col("c").alias("c2"))
-    pairs = a.join(b, "user").where(F.col("item1") < F.col("item2"))
-    agg = pairs.groupBy("item1", "item2").agg(
-        F.sum(F.col("s1") * F.col("s2")).alias("sxy"),
-        F.sum(F.col("q1") * F.col("c2")).alias("sxx"),
-        F.sum(F.col("q2") * F.col("c1")).alias("syy"),
-        F.sum(F.col("n1") * F.col("n2")).alias("n_pairs"),
+    st = user_item_stats(ratings, user, item, rating).withColumnRenamed("user", "group")
+    agg = lower_items(st, ("s", "q", "nn", "c")).groupBy(F.col("lo").alias("item1"), F.col("hi").alias("item2")).agg(
+        F.sum(F.col("s_lo") * F.col("s_hi")).alias("sxy"),
+        F.sum(F.col("q_lo") * F.col("c_hi")).alias("sxx"),
+        F.sum(F.col("q_hi") * F.col("c_lo")).alias("syy"),
+        F.sum(F.col("nn_lo") * F.col("nn_hi")).alias("n_pairs"),
     )
     return agg.select("item1", "item2", _score(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
                       F.col("n_pairs").cast("long"))
