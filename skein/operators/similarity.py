@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from skein.operators.pairing import lower_items
+from skein.operators.pairing import dealt, lower_items
 
 
 def user_item_stats(ratings: DataFrame, user: str = "user_id", item: str = "item_id", rating: str = "rating") -> DataFrame:
@@ -77,10 +77,12 @@ def anchor_cosine(
 
     Anchor-first: the ratings are first semi-joined to the anchor's raters,
     and only those users' rows are aggregated and joined, so the work is
-    proportional to the anchor's co-ratings, not to all pairs.
+    proportional to the anchor's co-ratings, not to all pairs.  They are dealt by
+    user over as many tasks as there are ratings for.
     The score is symmetric, so it equals the item_cosine row of the pair."""
     raters = ratings.where(F.col(item) == F.lit(anchor)).select(F.col(user)).distinct()
-    st = user_item_stats(ratings.join(raters, user, "left_semi"), user, item, rating)
+    dealt_by_user = dealt(ratings, ratings.count(), user)
+    st = user_item_stats(dealt_by_user.join(raters, user, "left_semi"), user, item, rating)
     a = st.where(F.col("item") == F.lit(anchor)).select(
         "user", F.col("s").alias("s1"), F.col("q").alias("q1"), F.col("nn").alias("n1"), F.col("c").alias("c1"))
     b = st.where(F.col("item") != F.lit(anchor)).select(
