@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skein.operators.pairing import lower_items
 from skein.session import cut_lineage
 
 
@@ -14,16 +15,15 @@ def association_rules(lines: DataFrame, basket: str, item: str, min_baskets: int
 
     A pair cannot be more frequent than its rarer item, so items below the limit
     go before anything is paired, and with them the long tail of the catalogue.
-    Each pair is counted once, partly in the tasks that form it, and turned into
-    its two rules at the end.  A basket that holds very many items is paired in
-    several tasks: adaptive execution splits its partition on one side."""
+    Each pair is counted in the task where the baskets of its higher item meet,
+    and turned into its two rules at the end."""
     held = cut_lineage(lines.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct())
     n_baskets = held.agg(F.count_distinct("basket")).first()[0]
     sizes = cut_lineage(held.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets))
     frequent = held.join(sizes.select("item"), "item", "left_semi")
-    pairs = (frequent.select("basket", F.col("item").alias("a"))
-             .join(frequent.select("basket", F.col("item").alias("b")), "basket").where("a < b")
-             .groupBy("a", "b").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_baskets))
+    pairs = (lower_items(frequent.withColumnRenamed("basket", "group"))
+             .groupBy(F.col("lo").alias("a"), F.col("hi").alias("b"))
+             .agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_baskets))
     with_sizes = (pairs.join(sizes.select(F.col("item").alias("a"), F.col("n").alias("n_a")), "a")
                   .join(sizes.select(F.col("item").alias("b"), F.col("n").alias("n_b")), "b"))
     rule = lambda first, then: F.struct(F.col(first).alias("item"), F.col(then).alias("then_item"),
