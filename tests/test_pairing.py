@@ -62,3 +62,25 @@ def test_samples_keep_the_smallest_hashes():
     sample, share = jaccard._sample(np.arange(100_000, dtype=np.int32), 2048)
     assert len(sample) == 2048 and share == pytest.approx(2048 / 100_000, rel=0.1)
     assert set(sample[sample < 50_000]) <= set(jaccard._sample(np.arange(50_000, dtype=np.int32), 2048)[0])
+
+
+def test_pairs_summed_in_batches(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BATCH", 500)
+    monkeypatch.setattr(jaccard, "TASK_RATINGS", 1000)
+    rows = _random_ratings()
+    df = spark.createDataFrame(rows + [(None, 7), (None, 999)], "user_id long, item_id long")
+    lower = {item: [] for _, item in rows} | {999: []}
+    for a, b in sorted(_by_hand(rows)):
+        lower[a].append(b)
+    assert {r.item_id: r.neighbors for r in jaccard.neighbor_sets(df).collect()} == lower
+
+
+def test_a_set_travels_once_for_each_portion(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "PORTION", 3000)
+    df = spark.createDataFrame(_random_ratings(), "user_id long, item_id long")
+    sets = jaccard.packed_sets(df, "user_id", "item_id").cache()
+    portions = -(-sets.agg({"n": "sum"}).first()[0] // 3000)
+    met = []
+    monkeypatch.setattr(type(df.groupBy()), "applyInArrow", lambda group, *_: met.append(group._df) or group._df)
+    jaccard.compared(sets)
+    assert portions > 2 and met[0].count() == portions * sets.count()
