@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skein.operators import jaccard, pairing
 
@@ -84,3 +85,15 @@ def test_a_set_travels_once_for_each_portion(spark, monkeypatch):
     monkeypatch.setattr(type(df.groupBy()), "applyInArrow", lambda group, *_: met.append(group._df) or group._df)
     jaccard.compared(sets)
     assert portions > 2 and met[0].count() == portions * sets.count()
+
+
+def test_sets_of_far_sizes_do_not_meet(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "PORTION", 3000)
+    df = spark.createDataFrame(_random_ratings(), "user_id long, item_id long")
+    sets = jaccard.packed_sets(df, "user_id", "item_id").cache()
+    met = []
+    monkeypatch.setattr(type(df.groupBy()), "applyInArrow", lambda group, *_: met.append(group._df) or group._df)
+    jaccard.compared(sets, min_ratio=0.5)
+    kind = "floor(log2(greatest(n, 1)))"
+    spread = met[0].selectExpr("i", "j", f"{kind} AS k").groupBy("i", "j").agg(F.max("k") - F.min("k")).toDF("i", "j", "d")
+    assert spread.agg(F.max("d")).first()[0] == 1
