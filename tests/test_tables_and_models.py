@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,3 +160,21 @@ def test_strict_parsing_fails_on_bad_fields(spark):
     bad = spark.createDataFrame([("3,Bo,old",)], "value string")
     with pytest.raises((PySparkException, Py4JJavaError)):
         parse_comma_fields(bad, fields, strict=True).collect()
+
+
+def test_best_scores_in_tiles_and_portions(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "TILE", (7, 16))
+    monkeypatch.setattr(recommend, "TASK_USERS", 20)
+    monkeypatch.setattr(recommend, "TASK_ITEMS", 40)
+    rng = np.random.default_rng(2)
+    # Small whole numbers, so that many scores are equal.
+    users, titles = (rng.integers(-2, 3, (n, 4)).astype(np.float32) for n in (50, 90))
+    seen = [sorted(rng.choice(90, n % 30, replace=False).tolist()) for n in range(49)] + [list(range(88))]
+    got = recommend.score_unseen(
+        spark.createDataFrame([(u, f.tolist(), s) for u, (f, s) in enumerate(zip(users, seen))], "user long, features array<float>, seen array<long>"),
+        spark.createDataFrame([(t, f.tolist()) for t, f in enumerate(titles)], "item long, features array<float>"), 5)
+    want = set()
+    for u in range(50):
+        best = sorted((-float(users[u] @ titles[t]), t) for t in range(90) if t not in seen[u])[:5]
+        want |= {(u, t, -s, r) for r, (s, t) in enumerate(best, 1)}
+    assert {tuple(r) for r in got.collect()} == want
