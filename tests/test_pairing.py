@@ -97,3 +97,30 @@ def test_sets_of_far_sizes_do_not_meet(spark, monkeypatch):
     kind = "floor(log2(greatest(n, 1)))"
     spread = met[0].selectExpr("i", "j", f"{kind} AS k").groupBy("i", "j").agg(F.max("k") - F.min("k")).toDF("i", "j", "d")
     assert spread.agg(F.max("d")).first()[0] == 1
+
+
+def test_each_pair_meets_signatures_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TASK_SIGNED", 1000)
+    rows = _random_ratings()
+    df = spark.createDataFrame(rows, "user_id long, item_id long")
+    sets = jaccard.signed_sets(df, "user_id", "item_id").cache()
+    likely = {tuple(r) for r in jaccard.likely_pairs(sets, 0.4).collect()}
+    want = _by_hand(rows)
+    assert {p for p, (s, _) in want.items() if s >= 0.4} <= likely < set(want)
+    met = []
+    monkeypatch.setattr(type(df.groupBy()), "applyInArrow", lambda group, *_: met.append(group._df) or group._df)
+    jaccard.likely_pairs(sets, 0.4)
+    sent = [len(jaccard._unpacked_one(bytes(r.members))) for r in met[0].where("members IS NOT NULL").collect()]
+    assert met[0].select("i", "j").distinct().count() > 4 and sum(sent) == len(want)
+
+
+@pytest.mark.parametrize("sizes", [(2, 1), (300, 150), (3000, 2500)])
+def test_signatures_agree_as_often_as_sets_do(sizes):
+    n, shared = sizes
+    rng = np.random.default_rng(5)
+    agree = []
+    for _ in range(20):
+        ids = rng.choice(1_000_000, 2 * n - shared, replace=False)
+        a, b = jaccard._signatures(np.concatenate([ids[:n], ids[n - shared:]]), np.array([n, n]))
+        agree.append(1 - 2 * np.bitwise_count(a ^ b).sum() / jaccard.SIGNATURE)
+    assert np.mean(agree) == pytest.approx(shared / (2 * n - shared), abs=0.04)
