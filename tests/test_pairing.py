@@ -124,3 +124,17 @@ def test_signatures_agree_as_often_as_sets_do(sizes):
         a, b = jaccard._signatures(np.concatenate([ids[:n], ids[n - shared:]]), np.array([n, n]))
         agree.append(1 - 2 * np.bitwise_count(a ^ b).sum() / jaccard.SIGNATURE)
     assert np.mean(agree) == pytest.approx(shared / (2 * n - shared), abs=0.04)
+
+
+def _dealt(monkeypatch, module):
+    """What ``module`` deals by the number of rows: the keys."""
+    keys = []
+    monkeypatch.setattr(module, "dealt", lambda rows, count, *by: keys.append(by) or rows.repartition(3, *by))
+    return keys
+
+
+def test_baskets_are_dealt_by_the_number_of_ratings(spark, monkeypatch):
+    keys = _dealt(monkeypatch, jaccard)
+    df = spark.createDataFrame([(1, 1), (1, 2), (None, 3)], "user_id long, item_id long")
+    assert {r.item_id: r.neighbors for r in jaccard.neighbor_sets(df).collect()} == {1: [], 2: [1], 3: []}
+    assert keys == [("u", "alone")]
