@@ -59,7 +59,8 @@ def item_cosine(
     ratings: DataFrame, user: str = "user_id", item: str = "item_id", rating: str = "rating"
 ) -> DataFrame:
     """``(item1, item2, score, n_pairs)`` for every co-rated pair, item1 < item2."""
-    st = user_item_stats(ratings, user, item, rating).withColumnRenamed("user", "group")
+    by_user = dealt(ratings, ratings.count(), user)
+    st = user_item_stats(by_user, user, item, rating).withColumnRenamed("user", "group")
     agg = lower_items(st, ("s", "q", "nn", "c")).groupBy(F.col("lo").alias("item1"), F.col("hi").alias("item2")).agg(
         F.sum(F.col("s_lo") * F.col("s_hi")).alias("sxy"),
         F.sum(F.col("q_lo") * F.col("c_hi")).alias("sxx"),
@@ -132,8 +133,9 @@ def neighbors_all_anchors(
     window-group limit before the shuffle, so a title with a huge number of
     qualifying neighbours ships at most k rows per task, not all of them."""
     q = pairs.where((F.col("score") > F.lit(min_score)) & (F.col("n_pairs") > F.lit(min_pairs)))
-    both = q.select(F.col("item1").alias("item_id"), F.col("item2").alias("neighbor_id"), "score", "n_pairs").unionByName(
-        q.select(F.col("item2").alias("item_id"), F.col("item1").alias("neighbor_id"), "score", "n_pairs"))
+    ends = F.array(F.struct(F.col("item1").alias("item_id"), F.col("item2").alias("neighbor_id")),
+                   F.struct(F.col("item2").alias("item_id"), F.col("item1").alias("neighbor_id")))
+    both = q.select(F.inline(ends), "score", "n_pairs")
     w = Window.partitionBy("item_id").orderBy(*rank_order(key="neighbor_id"))
     return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("item_id", "neighbor_id", "score", "n_pairs", F.col("rank").cast("int")))

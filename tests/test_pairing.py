@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skein.operators import jaccard, pairing
+from skein.operators import jaccard, pairing, similarity
 
 
 def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
@@ -138,3 +138,12 @@ def test_baskets_are_dealt_by_the_number_of_ratings(spark, monkeypatch):
     df = spark.createDataFrame([(1, 1), (1, 2), (None, 3)], "user_id long, item_id long")
     assert {r.item_id: r.neighbors for r in jaccard.neighbor_sets(df).collect()} == {1: [], 2: [1], 3: []}
     assert keys == [("u", "alone")]
+
+
+def test_cosine_sums_are_dealt_by_the_number_of_ratings(spark, monkeypatch):
+    keys = _dealt(monkeypatch, similarity)
+    df = spark.createDataFrame([(1, 1, 3), (1, 1, None), (1, 2, 4), (1, 2, 5), (2, 1, 2), (2, 2, None), (2, 3, 1), (3, 3, 5)],
+                               "user_id long, item_id long, rating int")
+    every = {(r.item1, r.item2): (r.score, r.n_pairs) for r in similarity.item_cosine(df).collect()}
+    assert keys == [("user_id",)]
+    assert every.keys() == {(1, 2), (1, 3), (2, 3)}
