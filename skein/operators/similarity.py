@@ -76,24 +76,21 @@ def anchor_cosine(
 ) -> DataFrame:
     """``(item_id, score, n_pairs)`` for every title co-rated with ``anchor``.
 
-    Anchor-first: the ratings are first semi-joined to the anchor's raters,
-    and only those users' rows are aggregated and joined, so the work is
-    proportional to the anchor's co-ratings, not to all pairs.  They are dealt by
-    user over as many tasks as there are ratings for.
+    The anchor's ratings are summed to one row per rater, which then meets that
+    user's other ratings as they are: no sum needs a row per (user, item).  Both
+    sides are dealt by user over as many tasks as there are ratings for.
     The score is symmetric, so it equals the item_cosine row of the pair."""
-    raters = ratings.where(F.col(item) == F.lit(anchor)).select(F.col(user)).distinct()
-    dealt_by_user = dealt(ratings, ratings.count(), user)
-    st = user_item_stats(dealt_by_user.join(raters, user, "left_semi"), user, item, rating)
-    a = st.where(F.col("item") == F.lit(anchor)).select(
-        "user", F.col("s").alias("s1"), F.col("q").alias("q1"), F.col("nn").alias("n1"), F.col("c").alias("c1"))
-    b = st.where(F.col("item") != F.lit(anchor)).select(
-        "user", F.col("item").alias("item_id"), F.col("s").alias("s2"), F.col("q").alias("q2"),
-        F.col("nn").alias("n2"), F.col("c").alias("c2"))
+    count = ratings.count()
+    a = user_item_stats(dealt(ratings.where(F.col(item) == F.lit(anchor)), count, user), user, item, rating).select(
+        "user", "s", "q", "nn", "c")
+    r = F.col(rating).cast("double")
+    b = dealt(ratings.where(F.col(item) != F.lit(anchor)).select(
+        F.col(user).alias("user"), F.col(item).alias("item_id"), r.alias("r")), count, "user")
     agg = a.join(b, "user").groupBy("item_id").agg(
-        F.sum(F.col("s1") * F.col("s2")).alias("sxy"),
-        F.sum(F.col("q1") * F.col("c2")).alias("sxx"),
-        F.sum(F.col("q2") * F.col("c1")).alias("syy"),
-        F.sum(F.col("n1") * F.col("n2")).alias("n_pairs"),
+        F.coalesce(F.sum(F.col("s") * F.col("r")), F.lit(0.0)).alias("sxy"),
+        F.sum("q").alias("sxx"),
+        F.coalesce(F.sum(F.col("r") * F.col("r") * F.col("c")), F.lit(0.0)).alias("syy"),
+        F.sum(F.when(F.col("r").isNotNull(), F.col("nn")).otherwise(0)).alias("n_pairs"),
     )
     return agg.select("item_id", _score(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
                       F.col("n_pairs").cast("long"))

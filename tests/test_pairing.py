@@ -146,4 +146,8 @@ def test_cosine_sums_are_dealt_by_the_number_of_ratings(spark, monkeypatch):
                                "user_id long, item_id long, rating int")
     every = {(r.item1, r.item2): (r.score, r.n_pairs) for r in similarity.item_cosine(df).collect()}
     assert keys == [("user_id",)]
-    assert every.keys() == {(1, 2), (1, 3), (2, 3)}
+    for anchor in (1, 2, 3):
+        got = {r.item_id: (pytest.approx(r.score), r.n_pairs) for r in similarity.anchor_cosine(df, anchor).collect()}
+        assert got == {a + b - anchor: v for (a, b), v in every.items() if anchor in (a, b)}
+    # The anchor's ratings and all others, each time: a join of rows that are not dealt grows with the table.
+    assert len(keys) == 1 + 2 * 3
