@@ -34,6 +34,25 @@ def test_influence_is_within_a_thousandth(spark, edges):
     assert {r.id: r.influence for r in got.collect()} == pytest.approx(exact_influence(edges, ids), rel=1e-3)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_influence_over_many_blocks(spark, seed):
+    edges = graph_with_hub(seed)
+    ids = sorted({v for e in edges for v in e} | {999})
+    got = influence.influence(spark.createDataFrame(edges, "src long, dst long"),
+                              spark.createDataFrame([(i,) for i in ids], "id long"), block_size=9)
+    assert {r.id: r.influence for r in got.collect()} == pytest.approx(exact_influence(edges, ids), rel=1e-3)
+
+
+def test_steps_read_packed_edges(spark, monkeypatch):
+    # A step must not handle edges one by one: 20,000 edges among two blocks are at most four rows.
+    cut = []
+    monkeypatch.setattr(influence, "cut_lineage", lambda df: cut.append(df.localCheckpoint()) or cut[-1])
+    edges = spark.range(20000).selectExpr("id % 100 AS src", "id * 7 % 90 AS dst")
+    influence.influence(edges, spark.range(100), block_size=50)
+    assert all(df.count() <= 4 for df in cut if "id" not in df.columns)
+    assert sum(df.count() for df in cut) < 500
+
+
 def test_influence_of_stored_heroes(spark, sf001):
     edges = [tuple(r) for r in heroes.edges(spark, sf001).collect()]
     ids = sorted({r.id for r in heroes.vertices(spark, sf001).collect()})
